@@ -18,15 +18,18 @@ ISSUE_COLUMNS = (
 )
 
 
-def assemble_issues(accepted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def assemble_issues(accepted: DataFrame, settings: Settings = DEFAULT,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
     """One flat issue row per accepted bug, its timeline as ``comments``.
 
     The body is the metadata table, three newlines, then the rendered description (the
-    first comment in document order, without a notice split).
+    first comment in document order, without a notice split). ``keep`` names input
+    columns carried along unchanged.
     """
     with_desc = accepted.withColumn(
         "description", F.coalesce(F.get(F.col("long_desc"), 0)["thetext"], F.lit("")))
     return with_desc.select(
+        *keep,
         F.col("file_id").alias("bug_id"),
         F.col("file_id").alias("number"),
         F.col("short_desc").alias("title"),
