@@ -45,11 +45,11 @@ def order_by_id(raw: DataFrame) -> DataFrame:
             .repartitionByRange("seq").sortWithinPartitions("seq"))
 
 
-def converted_stage(raw: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def converted_stage(raw: DataFrame, settings: Settings = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-missing exports parsed and converted: issue columns plus ``violations``."""
     kept, _ = split_missing_bugs(raw)
     converted = convert_bugs(flatten_bug(parse_xml(kept)), settings)
-    return assemble_issues(converted, settings, keep=("file_name", "violations"))
+    return assemble_issues(converted, settings, keep=("file_name", "violations", *keep))
 
 
 def violations_of(stage: DataFrame) -> DataFrame:

@@ -53,12 +53,16 @@ def file_id_of(file_name: Column, pattern: str = EXPORT_FILE_NAME) -> Column:
                   F.regexp_extract(file_name, pattern, 1).try_cast("bigint"))
 
 
-def scan_bug_exports(exports: DataFrame) -> DataFrame:
-    """One row per landed export: ``file_id`` from the name, ``file_name``, NUL-free ``xml``."""
+def scan_bug_exports(exports: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per landed export: ``file_id`` from the name, ``file_name``, NUL-free ``xml``.
+
+    ``keep`` names landed columns (such as ``fetched_at``) carried along unchanged.
+    """
     return exports.select(
         file_id_of(F.col("file_name")).alias("file_id"),
         F.col("file_name"),
         F.replace(F.col("xml"), F.lit("\u0000"), F.lit("")).alias("xml"),
+        *keep,
     )
 
 
