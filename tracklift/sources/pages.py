@@ -30,7 +30,7 @@ def _page_flags(pages: DataFrame) -> DataFrame:
     status_ok = (F.col("kind") == "open_issues") | (F.col("status_code") == 200)
     return pages.select(
         "*",
-        (length == 0).alias("is_empty"),
+        F.coalesce(length == 0, F.lit(False)).alias("is_empty"),
         (length.isNull() | ~status_ok).alias("is_bad"),
     )
 
