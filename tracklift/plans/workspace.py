@@ -61,9 +61,22 @@ def output_path(spark: SparkSession, job: str, name: str) -> str:
     return f"{output_root(spark)}/{job}/{name}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrived in fewer splits than there are cores.
+
+    A landed table written as one small file scans as a single task, which would parse
+    every document on one core. Large inputs already split into many more partitions
+    than cores and are left alone, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores * 2)
+
+
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """A landed table ``<root>/<name>.parquet``, spread over the cores when it is small."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
