@@ -184,3 +184,30 @@ def parse_bug_status(raw: DataFrame) -> DataFrame:
         F.when(ok, doc["bug"]["everconfirmed"]).alias("everconfirmed"),
         doc["_corrupt_record"].alias("corrupt"),
     )
+
+
+# DuckDB statements of the scans above, over the landed table ``bug_exports``.
+SCANNED_EXPORTS_SQL = r"""
+SELECT CASE WHEN regexp_matches(file_name, '^[0-9]+\.xml$')
+            THEN TRY_CAST(regexp_extract(file_name, '^([0-9]+)\.xml$', 1) AS BIGINT) END AS file_id,
+       file_name,
+       replace(xml, chr(0), '') AS xml
+FROM bug_exports
+"""
+
+MISSING_EXPORTS_SQL = """
+SELECT file_name, NOT contains(xml, 'short_desc') AS missing FROM bug_exports
+"""
+
+NUMBERED_EXPORTS_SQL = r"""
+SELECT TRY_CAST(regexp_extract(file_name, '^([0-9]+)\.xml$', 1) AS BIGINT) AS file_id, file_name
+FROM bug_exports
+WHERE regexp_matches(file_name, '^[0-9]+\.xml$')
+"""
+
+EXPORTS_IN_ID_ORDER_SQL = r"""
+SELECT TRY_CAST(regexp_extract(file_name, '^([0-9]+)\.xml$', 1) AS BIGINT) AS seq, file_name
+FROM bug_exports
+WHERE regexp_matches(file_name, '^[0-9]+\.xml$')
+ORDER BY seq
+"""

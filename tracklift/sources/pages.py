@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.operators.lookup import lookup_join
-
 LISTING_KINDS = ("issues", "open_issues", "comments")
 
 
@@ -48,10 +46,17 @@ def feed_summary(pages: DataFrame) -> DataFrame:
 
 
 def _with_feed(pages: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach each page's feed verdict.
+
+    The summary has one small row per feed but grows with the number of issues, so
+    its size is left to adaptive execution, which measures it after the aggregate:
+    below the broadcast threshold the pages stay where they are, above it a shuffle
+    join runs with skewed feeds (one hot issue's comment pages) split across tasks.
+    """
     feeds = summary.select(F.col("kind").alias("f_kind"), F.col("parent").alias("f_parent"),
                            "stop", "first_bad", "failed")
     cond = (F.col("kind") == F.col("f_kind")) & F.col("parent").eqNullSafe(F.col("f_parent"))
-    return lookup_join(pages, feeds, cond, "inner").drop("f_kind", "f_parent")
+    return pages.join(feeds, cond, "inner").drop("f_kind", "f_parent")
 
 
 def flatten_listing_pages(responses: DataFrame, kinds=LISTING_KINDS) -> tuple[DataFrame, DataFrame]:
