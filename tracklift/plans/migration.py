@@ -97,10 +97,12 @@ def export_issue_documents(raw: DataFrame, out: MigrationOutputs,
                            settings: Settings = DEFAULT) -> DataFrame:
     """Convert every landed export; write rejects, violations and one document per bug.
 
-    Returns the accepted issues, read back from the stage table.
+    The exports are read twice (the missing-bug split and the conversion); every other
+    output is read from those two stored tables. Returns the accepted issues, read back
+    from the stage table.
     """
     _, missing = split_missing_bugs(raw)
-    missing.write.mode("overwrite").parquet(out.missing)
+    missing = write_table(missing, out.missing)
     stage = write_table(converted_stage(raw, settings), out.stage)
     violations_of(stage).write.mode("overwrite").parquet(out.violations)
     rejects = (stage.where(F.size("violations") > 0)

@@ -59,30 +59,47 @@ def _with_feed(pages: DataFrame, summary: DataFrame) -> DataFrame:
     return pages.join(feeds, cond, "inner").drop("f_kind", "f_parent")
 
 
-def flatten_listing_pages(responses: DataFrame, kinds=LISTING_KINDS) -> tuple[DataFrame, DataFrame]:
-    """(items, failures) of the listing feeds in a response log.
+def judge_pages(responses: DataFrame, kinds=LISTING_KINDS) -> DataFrame:
+    """One row per landed page of the listing feeds, with its feed's verdict attached.
 
-    Pages are taken in ascending order up to, not including, the first page whose body
-    is an empty JSON array; later pages are ignored and a short page does not end a
-    feed. A feed fails when a taken page is not a JSON array or (except the open-issue
-    listing, whose client never checked codes) did not answer 200; a failed feed
-    contributes no items and is listed in ``failures`` with its first bad page.
+    Adds ``stop`` (the feed's first empty page), ``first_bad`` and ``failed``. This is
+    the only part of flattening that shuffles; a plan that needs both the items and the
+    failures can store this table once and derive both from it.
     """
     pages = latest_pages(responses, kinds)
-    summary = feed_summary(pages)
-    joined = _with_feed(pages, summary)
-    taken = joined.where(~F.col("failed") & (F.col("stop").isNull() | (F.col("page") < F.col("stop"))))
-    items = taken.select(
+    return _with_feed(pages, feed_summary(pages))
+
+
+def items_of(judged: DataFrame) -> DataFrame:
+    """``(kind, parent, page, pos, item)``: items of the taken pages of feeds that held."""
+    taken = judged.where(~F.col("failed") & (F.col("stop").isNull() | (F.col("page") < F.col("stop"))))
+    return taken.select(
         "kind", "parent", "page",
         F.posexplode(F.from_json(F.col("body"), "array<string>")).alias("pos0", "item"),
     ).select("kind", "parent", "page", (F.col("pos0") + 1).cast("int").alias("pos"), "item")
-    bad = joined.where(F.col("failed") & (F.col("page") == F.col("first_bad")))
-    failures = bad.select(
+
+
+def failures_of(judged: DataFrame) -> DataFrame:
+    """One row per failed feed: its first bad page, with the reason."""
+    bad = judged.where(F.col("failed") & (F.col("page") == F.col("first_bad")))
+    return bad.select(
         "kind", "parent", "page", "status_code", "received_at",
         F.when(F.json_array_length(F.col("body")).isNull(), F.lit("not_a_list"))
         .otherwise(F.lit("bad_status")).alias("reason"),
     )
-    return items, failures
+
+
+def flatten_listing_pages(responses: DataFrame, kinds=LISTING_KINDS) -> tuple[DataFrame, DataFrame]:
+    """(items, failures) of the listing feeds in a response log.
+
+    Pages are taken in ascending order up to, not including, the first page whose body
+    is an empty JSON array; later pages are ignored and a short page does not end a
+    feed. A feed fails when a taken page is not a JSON array or (except the open-issue
+    listing, whose client never checked codes) did not answer 200; a failed feed
+    contributes no items and is listed in ``failures`` with its first bad page.
+    """
+    judged = judge_pages(responses, kinds)
+    return items_of(judged), failures_of(judged)
 
 
 def has_key(item: Column, key: str) -> Column:
