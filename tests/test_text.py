@@ -161,3 +161,18 @@ def test_reply_body_joins_text_and_notice(spark, settings):
         "",
     ]
     assert [r.pos for r in rows] == [1, 2, 3]
+
+
+def test_mention_gates_change_no_result(spark, settings):
+    # Random text built from mention fragments, separators and word characters, so
+    # mentions land at the start, the end, after slashes and inside words.
+    rng = random.Random(7)
+    parts = ["bug ", "Bug ", "revision ", "commit ", "uplicate of ", "PR", "rL", "rG", "r", "D",
+             "12", "254044", "abcdef1", "1234", "_", "/", " ", "\n", "é", "x", "-", "(", "3"]
+    values = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(400)]
+    for pattern, replacement in text.mention_rules(settings.links):
+        assert pattern.startswith("(?=")
+        ungated = pattern[pattern.index(")") + 1:]
+        gated_out = apply(spark, values, lambda c: F.regexp_replace(c, F.lit(pattern), F.lit(replacement)))
+        plain_out = apply(spark, values, lambda c: F.regexp_replace(c, F.lit(ungated), F.lit(replacement)))
+        assert gated_out == plain_out, pattern

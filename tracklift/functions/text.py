@@ -39,17 +39,23 @@ def _link(links: Links, kind: str, text_group: int, id_group: int) -> str:
 
 
 def mention_rules(links: Links) -> list[tuple[str, str]]:
-    """The nine mention rules as (pattern, replacement) pairs, in the order applied."""
+    """The nine mention rules as (pattern, replacement) pairs, in the order applied.
+
+    Each pattern opens with a lookahead for the literal its mention starts with. The
+    match would have to start with that literal anyway, so the lookahead changes no
+    result; it lets the engine reject almost every position on one character compare
+    before it evaluates the boundary lookbehind, which is several times faster.
+    """
     return [
-        (rf"{_BOUNDARY_BEFORE}(revision ([0-9]{{4,5}})){_BOUNDARY_AFTER}", _link(links, "svn", 1, 2)),
-        (rf"{_BOUNDARY_BEFORE}(commit ([0-9a-f]{{7,40}})){_BOUNDARY_AFTER}", _link(links, "git", 1, 2)),
-        (rf"{_BOUNDARY_BEFORE}([Bb]ug ([0-9]{{2,5}})){_BOUNDARY_AFTER}", _link(links, "bug", 1, 2)),
-        (rf"(?<=uplicate of )(([0-9]{{2,5}})){_BOUNDARY_AFTER}", _link(links, "bug", 1, 2)),
-        (rf"{_SEPARATOR_BEFORE}(PR([0-9]{{3,5}})){_BOUNDARY_AFTER}", _link(links, "bug", 1, 2)),
-        (rf"{_SEPARATOR_BEFORE}(rL([123][0-9]{{5}})){_BOUNDARY_AFTER}", _link(links, "svn", 1, 2)),
-        (rf"{_SEPARATOR_BEFORE}(r([123][0-9]{{5}})){_BOUNDARY_AFTER}", _link(links, "svn", 1, 2)),
-        (rf"{_SEPARATOR_BEFORE}(rG([0-9a-f]{{7,40}})){_BOUNDARY_AFTER}", _link(links, "git", 1, 2)),
-        (rf"{_SEPARATOR_BEFORE}(D([0-9]{{4,6}})){_BOUNDARY_AFTER}", _link(links, "review", 1, 2)),
+        (rf"(?=revision ){_BOUNDARY_BEFORE}(revision ([0-9]{{4,5}})){_BOUNDARY_AFTER}", _link(links, "svn", 1, 2)),
+        (rf"(?=commit ){_BOUNDARY_BEFORE}(commit ([0-9a-f]{{7,40}})){_BOUNDARY_AFTER}", _link(links, "git", 1, 2)),
+        (rf"(?=[Bb]ug ){_BOUNDARY_BEFORE}([Bb]ug ([0-9]{{2,5}})){_BOUNDARY_AFTER}", _link(links, "bug", 1, 2)),
+        (rf"(?=[0-9])(?<=uplicate of )(([0-9]{{2,5}})){_BOUNDARY_AFTER}", _link(links, "bug", 1, 2)),
+        (rf"(?=PR){_SEPARATOR_BEFORE}(PR([0-9]{{3,5}})){_BOUNDARY_AFTER}", _link(links, "bug", 1, 2)),
+        (rf"(?=rL){_SEPARATOR_BEFORE}(rL([123][0-9]{{5}})){_BOUNDARY_AFTER}", _link(links, "svn", 1, 2)),
+        (rf"(?=r){_SEPARATOR_BEFORE}(r([123][0-9]{{5}})){_BOUNDARY_AFTER}", _link(links, "svn", 1, 2)),
+        (rf"(?=rG){_SEPARATOR_BEFORE}(rG([0-9a-f]{{7,40}})){_BOUNDARY_AFTER}", _link(links, "git", 1, 2)),
+        (rf"(?=D){_SEPARATOR_BEFORE}(D([0-9]{{4,6}})){_BOUNDARY_AFTER}", _link(links, "review", 1, 2)),
     ]
 
 
