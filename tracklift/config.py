@@ -89,6 +89,9 @@ class Settings:
     repository: str = "lathe/lathe"
     label: str = "confirmed"
     wrap_width: int = 80
+    # The highest issue number on the new tracker before the import; imported bugs take
+    # the numbers after it, one each, in ascending bug id.
+    last_number_before_import: int = 400
 
 
 DEFAULT = Settings()

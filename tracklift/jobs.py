@@ -390,3 +390,30 @@ def issue_state_drift(spark: SparkSession, root: str) -> DataFrame:
     listed, _ = keep(items, "issues")
     return reports.issue_state_drift(translated, latest_per_number(listed))
 
+
+
+# Reconciliation reports beyond the migration's own steps.
+
+def import_number_forecast(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Expected issue number of every sent import, checked against recorded redirects.
+
+    The sent imports are the bugs with an import request in the response log, whatever
+    it answered: the tracker numbers requests as they arrive, in ascending bug id.
+    """
+    pages = load(spark, root, "tracker_pages")
+    sent = pages.where((F.col("kind") == "import") & F.col("parent").isNotNull()).select(
+        F.col("parent").alias("bug_id"))
+    return reports.import_number_forecast(
+        sent, load(spark, root, "short_links"),
+        output_path(spark, "import_number_forecast", "ordered_ids"), settings)
+
+
+def login_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Logins in the exports that miss the login map only by case or spaces."""
+    bugs = _parsed(spark, root)
+    used = (bugs.select(F.col("reporter").alias("login"))
+            .unionByName(bugs.select(F.col("assigned_to").alias("login")))
+            .unionByName(bugs.select(F.explode("cc").alias("login")))
+            .unionByName(bugs.select(F.explode("long_desc.who").alias("login")))
+            .unionByName(bugs.select(F.explode("attachment.attacher").alias("login"))))
+    return reports.login_case_collisions(used, load(spark, root, "login_map"))
