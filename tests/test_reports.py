@@ -58,3 +58,46 @@ def test_login_case_collisions(spark):
     got = sorted(tuple(r) for r in login_case_collisions(used, login_map).collect())
     assert got == [("Bob@x", 1, "bob@x ", None), ("ann@x", 2, "Ann@X", "ann"),
                    ("eve@x", 1, "EVE@x", "eve"), ("eve@x", 1, "eve@X", "eve2")]
+
+
+def test_bug_links_graph_against_brute_force(spark, scratch_dir):
+    from tracklift.plans.reports import bug_links_graph
+
+    ref = "struct<field:string,pos:int,bug_id:string>"
+    rng = random.Random(5)
+    rows = []
+    ids = sorted(rng.sample(range(1, 400), 60))
+    for bug in ids:
+        refs = []
+        for field in ("blocked", "dependson", "see_also"):
+            for pos in range(1, rng.randint(0, 3) + 1):
+                # Bug 7 is a tracking bug many others point at; some targets are not imported.
+                target = rng.choice([7, 7, 7, rng.randint(1, 450), None])
+                refs.append((field, pos, None if target is None else f"{target:03d}"))
+        resolution = rng.choice([None, "FIXED", "DUPLICATE"])
+        dup = rng.choice([None, " 42", str(rng.choice(ids)), "x"]) if resolution == "DUPLICATE" else None
+        rows.append((bug, f"{bug}.xml", refs, resolution, dup))
+    rows.append((ids[0], f"0{ids[0]}.xml", [("blocked", 1, "9")], None, None))  # a second file for one id
+    rows.append((401, "401.xml", [("blocked", 1, "99999999999999999999")], None, None))  # id beyond bigint
+    df = spark.createDataFrame(rows, f"file_id bigint, file_name string, refs array<{ref}>, "
+                                     "resolution string, dup_id string")
+    got = sorted(tuple(r) for r in bug_links_graph(df, scratch_dir + "/numbered",
+                                                   Settings(last_number_before_import=100)).collect())
+
+    kept = {}
+    for bug, name, refs, resolution, dup in rows:
+        if bug not in kept or name < kept[bug][0]:
+            kept[bug] = (name, refs, resolution, dup)
+    number = {bug: 101 + i for i, bug in enumerate(sorted(kept))}
+    kinds = {"blocked": "blocks", "dependson": "depends_on", "see_also": "see_also"}
+    expected = []
+    for bug, (_, refs, resolution, dup) in kept.items():
+        edges = [(kinds[f], p, int(t)) for f, p, t in refs if t is not None]
+        if resolution == "DUPLICATE" and dup is not None and dup.strip().lstrip("+-").isdigit():
+            edges.append(("duplicate_of", 1, int(dup.strip())))
+        for kind, pos, target in edges:
+            target = target if target < 2 ** 63 else None
+            tn = number.get(target)
+            expected.append((bug, number[bug], kind, pos, target, tn, tn is None))
+    assert got == sorted(expected)
+    assert any(r[4] == 7 for r in got)

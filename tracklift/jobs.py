@@ -417,3 +417,10 @@ def login_case_collisions(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(bugs.select(F.explode("long_desc.who").alias("login")))
             .unionByName(bugs.select(F.explode("attachment.attacher").alias("login"))))
     return reports.login_case_collisions(used, load(spark, root, "login_map"))
+
+
+def bug_links_graph(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Blocks, depends-on, see-also and duplicate links of the bugs to be imported,
+    keyed by their future issue numbers; links to bugs that will not exist are dangling."""
+    bugs = accepted(_converted(spark, root, settings))
+    return reports.bug_links_graph(bugs, output_path(spark, "bug_links_graph", "ordered_bugs"), settings)
