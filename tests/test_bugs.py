@@ -184,3 +184,19 @@ def test_people(spark, settings):
     assert rows[("assigned_to", 1)] == (None, "")
     assert rows[("who", 3)] == ("b@t.example", "b@t.example")
     assert rows[("attacher", 1)] == ("a@t.example", "a@t.example")
+
+
+def test_attachment_inventory(spark, settings):
+    two = WORKED.replace("<thetext>Created attachment 12</thetext>", "<thetext>Created attachment 123 and more</thetext>")
+    two = two.replace("</attachment>", """</attachment><attachment><attachid>77</attachid><date>2020-01-01 10:00:00 -0800</date>
+    <delta_ts>2020-01-03 09:00:00 -0800</delta_ts><desc>Created attachment 12</desc><filename>b.c</filename>
+    <type>text/plain</type><size> 1 </size><attacher>a@t.example</attacher></attachment>""")
+    two = two.replace("<desc>repro</desc>", "<desc>Created attachment 77</desc>")
+    rows = views.attachment_inventory(convert(spark, {"101.xml": two}, settings)).orderBy("pos").collect()
+    # Reply 1 mentions attachment 12's notice (as a prefix of 123) and is folded away;
+    # attachment 12's own comment quotes 77's notice, and 77 comes later, so it goes too.
+    assert [(r.bug_id, r.pos, r.attachid, r.filename, r.size, r.login, r.announced,
+             r.dropped_replies, r.dropped_chars) for r in rows] == [
+        (101, 1, "12", "a.c", 9, "a@t.example", False, [1], len("Created attachment 123 and more")),
+        (101, 2, "77", "b.c", 1, "a@t.example", True, [], 0)]
+    assert str(rows[0].created_at) == str(rows[1].created_at)

@@ -424,3 +424,8 @@ def bug_links_graph(spark: SparkSession, root: str, settings: Settings = DEFAULT
     keyed by their future issue numbers; links to bugs that will not exist are dangling."""
     bugs = accepted(_converted(spark, root, settings))
     return reports.bug_links_graph(bugs, output_path(spark, "bug_links_graph", "ordered_bugs"), settings)
+
+
+def attachment_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Attachments of the bugs to be imported, with the replies the notice fold removed."""
+    return views.attachment_inventory(accepted(_converted(spark, root)))

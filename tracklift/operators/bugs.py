@@ -73,7 +73,8 @@ def with_attachment_comments(bugs: DataFrame, settings: Settings = DEFAULT) -> D
         text.render_markdown(c["desc"], links, settings.wrap_width))).dropFields("desc"))
 
 
-def _notice_of(attachid: Column) -> Column:
+def attachment_notice(attachid: Column) -> Column:
+    """The machine text announcing an attachment, as a reply body may contain it."""
     return F.concat(F.lit(_ATTACHMENT_NOTICE), F.coalesce(attachid, F.lit("None")))
 
 
@@ -98,9 +99,9 @@ def with_timeline(bugs: DataFrame) -> DataFrame:
         F.transform(replies, lambda r: _entry("reply", r)),
         F.transform(atts, lambda c: _entry("attachment", c))))
     kept_replies = F.filter(replies, lambda r: ~F.exists(
-        atts, lambda a: r["body"].contains(_notice_of(a["attachid"]))))
+        atts, lambda a: r["body"].contains(attachment_notice(a["attachid"]))))
     kept_atts = F.filter(atts, lambda c, i: ~F.exists(
-        F.filter(atts, lambda a, j: j > i), lambda a: c["body"].contains(_notice_of(a["attachid"]))))
+        F.filter(atts, lambda a, j: j > i), lambda a: c["body"].contains(attachment_notice(a["attachid"]))))
     df = df.withColumn("kept", F.concat(
         F.transform(kept_replies, lambda r: _entry("reply", r)),
         F.transform(kept_atts, lambda c: _entry("attachment", c))))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklift.config import DEFAULT, Settings
 from tracklift.functions import fields, text
+from tracklift.operators.bugs import attachment_notice
 
 
 def _explode(df: DataFrame, array: str | Column, keep=("file_id",), alias: str = "x") -> DataFrame:
@@ -160,3 +161,32 @@ def normalize_commit_refs(bugs: DataFrame, settings: Settings = DEFAULT) -> Data
 
 def render_summaries(converted: DataFrame) -> DataFrame:
     return parsed_only(converted).select("file_id", "summary")
+
+
+def attachment_inventory(converted: DataFrame) -> DataFrame:
+    """One row per attachment, with what the notice fold did around it.
+
+    ``announced`` tells whether the attachment's own comment survived the fold (a later
+    attachment's notice in its text removes it). ``dropped_replies`` lists the reply
+    positions removed because their body mentions this attachment's notice, and
+    ``dropped_chars`` the length of those replies' human text, which the fold loses
+    with them.
+    """
+    def entry(a: Column, i: Column) -> Column:
+        pos = i + 1
+        dropped = F.filter(F.col("replies"), lambda r: r["body"].contains(attachment_notice(a["attachid"])))
+        return F.struct(
+            pos.cast("int").alias("pos"), a["attachid"].alias("attachid"), a["filename"].alias("filename"),
+            a["type"].alias("type"), F.trim(a["size"]).try_cast("bigint").alias("size"),
+            a["attacher"].alias("login"),
+            F.element_at(F.col("attachment_comments"), pos)["created_at"].alias("created_at"),
+            F.exists(F.col("kept"), lambda e: (e["source"] == "attachment") & (e["source_pos"] == pos))
+            .alias("announced"),
+            F.transform(dropped, lambda r: r["pos"].cast("int")).alias("dropped_replies"),
+            F.aggregate(dropped, F.lit(0).cast("bigint"),
+                        lambda acc, r: acc + F.char_length(F.coalesce(r["text"], F.lit(""))))
+            .alias("dropped_chars"))
+
+    return (converted.select(F.col("file_id").alias("bug_id"),
+                             F.explode(F.transform(F.col("attachment"), entry)).alias("x"))
+            .select("bug_id", "x.*"))
