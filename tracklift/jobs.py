@@ -325,40 +325,50 @@ def audit_responses(spark: SparkSession, root: str) -> DataFrame:
 
 # Label backfill.
 
+def _labelled(spark: SparkSession, root: str, job: str | None = None) -> DataFrame:
+    """Labelled bugs (id, name, status, violations). A job with several outputs passes
+    its name: the narrow table is then stored once under the job's folder, so the
+    exports are parsed once however many outputs read it."""
+    bugs = labels.labelling_bugs(_raw(spark, root)).select(*labels.LABELLED_COLUMNS)
+    if job is None:
+        return bugs
+    return write_table(bugs, output_path(spark, job, "labelled"))
+
+
 def confirmed_bug_ids(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
-    ids, violations = labels.confirmed_bug_ids(_raw(spark, root), status)
+    ids, violations = labels.confirmed_bug_ids(_labelled(spark, root, "confirmed_bug_ids"), status)
     violations.write.mode("overwrite").parquet(output_path(spark, "confirmed_bug_ids", "violations"))
     return ids
 
 
 def collect_ids_by_status(spark: SparkSession, root: str, statuses=("CONFIRMED",)) -> DataFrame:
-    return labels.collect_ids_by_status(_raw(spark, root), statuses)
+    return labels.collect_ids_by_status(_labelled(spark, root), statuses)
 
 
 def resolve_target_ids(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
-    ids, _ = labels.confirmed_bug_ids(_raw(spark, root), status)
+    ids, _ = labels.confirmed_bug_ids(_labelled(spark, root, "resolve_target_ids"), status)
     resolved, rejects = resolve(ids, load(spark, root, "short_links"))
     rejects.write.mode("overwrite").parquet(output_path(spark, "resolve_target_ids", "rejects"))
     return resolved
 
 
 def intersect_open_issues(spark: SparkSession, root: str) -> DataFrame:
-    ids, _ = labels.confirmed_bug_ids(_raw(spark, root))
+    ids, _ = labels.confirmed_bug_ids(_labelled(spark, root))
     resolved, _ = resolve(ids, load(spark, root, "short_links"))
     return intersect(resolved, labels.open_issue_numbers(load(spark, root, "tracker_pages"), strict=False))
 
 
 def open_target_issues(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
     numbers, _, _ = labels.open_target_issues(
-        _raw(spark, root), load(spark, root, "short_links"), load(spark, root, "tracker_pages"), status)
+        _labelled(spark, root), load(spark, root, "short_links"), load(spark, root, "tracker_pages"), status)
     return numbers
 
 
 def plan_label_backfill(spark: SparkSession, root: str, status: str = "CONFIRMED",
                         label: str = DEFAULT.label, repository: str = DEFAULT.repository) -> DataFrame:
     requests, rejects = labels.plan_label_backfill(
-        _raw(spark, root), load(spark, root, "short_links"), load(spark, root, "tracker_pages"),
-        status, label, repository)
+        _labelled(spark, root, "plan_label_backfill"), load(spark, root, "short_links"),
+        load(spark, root, "tracker_pages"), status, label, repository)
     rejects.write.mode("overwrite").parquet(output_path(spark, "plan_label_backfill", "rejects"))
     path = output_path(spark, "plan_label_backfill", "outbox")
     write_ordered(requests, "number", path)
