@@ -101,3 +101,38 @@ def test_bug_links_graph_against_brute_force(spark, scratch_dir):
             expected.append((bug, number[bug], kind, pos, target, tn, tn is None))
     assert got == sorted(expected)
     assert any(r[4] == 7 for r in got)
+
+
+def test_import_gap_ranges_against_brute_force(spark, scratch_dir):
+    from tracklift.plans.reports import import_gap_ranges
+
+    rng = random.Random(11)
+    rows, offset = [], 0
+    for i in range(400):
+        if rng.random() < 0.04:
+            offset += rng.choice([-1, 1, 2])
+        redirected = None if rng.random() < 0.5 else 401 + i + offset
+        rows.append((1000 + 3 * i, 401 + i, redirected))
+    rng.shuffle(rows)
+    forecast = spark.createDataFrame(rows, "bug_id bigint, forecast_number bigint, redirected_number bigint")
+    got = sorted(tuple(r) for r in import_gap_ranges(forecast, scratch_dir + "/runs").collect())
+
+    checked = sorted((n, b, r - n) for b, n, r in rows if r is not None)
+    runs = []
+    for n, b, off in checked:
+        if runs and runs[-1][4] == off:
+            first_b, _, first_n, _, _, count = runs[-1]
+            runs[-1] = (first_b, b, first_n, n, off, count + 1)
+        else:
+            runs.append((b, b, n, n, off, 1))
+    expected = sorted(r for r in runs if r[4] != 0)
+    assert got == expected
+    assert len(expected) >= 3
+
+
+def test_import_gap_ranges_of_agreeing_imports(spark, scratch_dir):
+    from tracklift.plans.reports import import_gap_ranges
+
+    forecast = spark.createDataFrame([(1, 401, 401), (2, 402, None), (3, 403, 403)],
+                                     "bug_id bigint, forecast_number bigint, redirected_number bigint")
+    assert import_gap_ranges(forecast, scratch_dir + "/runs").count() == 0

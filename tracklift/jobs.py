@@ -439,3 +439,10 @@ def bug_links_graph(spark: SparkSession, root: str, settings: Settings = DEFAULT
 def attachment_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Attachments of the bugs to be imported, with the replies the notice fold removed."""
     return views.attachment_inventory(accepted(_converted(spark, root)))
+
+
+def import_gap_ranges(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Runs of sent imports whose recorded number is shifted from the forecast one."""
+    forecast = write_table(import_number_forecast(spark, root, settings),
+                           output_path(spark, "import_gap_ranges", "forecast"))
+    return reports.import_gap_ranges(forecast, output_path(spark, "import_gap_ranges", "runs"))
