@@ -136,3 +136,23 @@ def test_import_gap_ranges_of_agreeing_imports(spark, scratch_dir):
     forecast = spark.createDataFrame([(1, 401, 401), (2, 402, None), (3, 403, 403)],
                                      "bug_id bigint, forecast_number bigint, redirected_number bigint")
     assert import_gap_ranges(forecast, scratch_dir + "/runs").count() == 0
+
+
+def test_label_coverage(spark):
+    from datetime import datetime
+
+    from tracklift.plans.reports import label_coverage
+
+    translated = spark.createDataFrame([(1, 401), (2, 402), (3, 403), (4, 404)], "bug_id bigint, number bigint")
+    at = datetime(2021, 1, 1)
+    responses = spark.createDataFrame([
+        ("label", 401, 403, at), ("label", 401, 200, at), ("label", 401, 200, at),
+        ("label", 402, 502, at), ("comments", 403, 200, at)],
+        "kind string, parent bigint, status_code int, received_at timestamp")
+    current = spark.createDataFrame([
+        (401, '{"number":401,"state":"open","labels":[{"name":"bug"},{"name":"confirmed"}]}'),
+        (402, '{"number":402,"state":"closed","labels":[]}'),
+        (403, '{"number":403,"state":"open"}')], "number bigint, item string")
+    got = sorted(tuple(r) for r in label_coverage(translated, responses, current, "confirmed").collect())
+    assert got == [(1, 401, True, True, True), (2, 402, False, False, False),
+                   (3, 403, None, True, False), (4, 404, None, None, None)]

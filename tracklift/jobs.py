@@ -446,3 +446,14 @@ def import_gap_ranges(spark: SparkSession, root: str, settings: Settings = DEFAU
     forecast = write_table(import_number_forecast(spark, root, settings),
                            output_path(spark, "import_gap_ranges", "forecast"))
     return reports.import_gap_ranges(forecast, output_path(spark, "import_gap_ranges", "runs"))
+
+
+def label_coverage(spark: SparkSession, root: str, status: str = "CONFIRMED",
+                   settings: Settings = DEFAULT) -> DataFrame:
+    """Per translated bug of the chosen status: label answered, issue open now, label shown now."""
+    ids, _ = labels.confirmed_bug_ids(_labelled(spark, root), status)
+    translated, _ = resolve(ids, load(spark, root, "short_links"), settings.redirects)
+    pages = load(spark, root, "tracker_pages")
+    items, _ = flatten(pages, ("issues",))
+    listed, _ = keep(items, "issues")
+    return reports.label_coverage(translated, pages, latest_per_number(listed), settings.label)
