@@ -72,7 +72,7 @@ def label_names(keywords: Column) -> Column:
 
 def _bug_ref_pattern(links: Links) -> str:
     prefixes = "|".join(re.escape(p) for p in links.bug_ref_prefixes)
-    return rf"^(?:PR|{prefixes})?([0-9]+)$"
+    return rf"(?d)^(?:PR|{prefixes})?([0-9]+)$"
 
 
 def bug_ref_id(value: Column, links: Links) -> Column:
@@ -100,7 +100,7 @@ def normalize_bug_ref(value: Column, links: Links) -> Column:
 
 def _template_pattern(template: str, id_pattern: str) -> str:
     prefix, suffix = template.split("{id}")
-    return "^" + re.escape(prefix) + id_pattern + re.escape(suffix) + "$"
+    return "(?d)^" + re.escape(prefix) + id_pattern + re.escape(suffix) + "$"
 
 
 def _commit_link(kind: str, label: str, token: Column, pattern: str, links: Links) -> Column:
@@ -110,15 +110,20 @@ def _commit_link(kind: str, label: str, token: Column, pattern: str, links: Link
 
 
 def normalize_commit_ref(token: Column, links: Links) -> Column:
-    """One fixed-by token as an SVN or Git link; anything unrecognised stays as it is."""
+    """One fixed-by token as an SVN or Git link; anything unrecognised stays as it is.
+
+    Patterns are whole-token matches in which ``$`` may also match before one final
+    newline; ``(?d)`` keeps carriage returns and Unicode line separators from counting
+    as that newline.
+    """
     svn_review = _template_pattern(links.svn, "([123][0-9]{4,5})")
     git_review = _template_pattern(links.git, "([0-9a-f]+)")
     rules = [
-        (r"^r?([123][0-9]{5})$", "svn", "rL"),
-        (r"^rL([123][0-9]{4,5})$", "svn", "rL"),
+        (r"(?d)^r?([123][0-9]{5})$", "svn", "rL"),
+        (r"(?d)^rL([123][0-9]{4,5})$", "svn", "rL"),
         (svn_review, "svn", "rL"),
-        (r"^([0-9a-f]+)$", "git", "rG"),
-        (r"^rG([0-9a-f]+)$", "git", "rG"),
+        (r"(?d)^([0-9a-f]+)$", "git", "rG"),
+        (r"(?d)^rG([0-9a-f]+)$", "git", "rG"),
         (git_review, "git", "rG"),
     ]
     out = None
