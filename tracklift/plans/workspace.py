@@ -65,8 +65,10 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over every core when it arrived in fewer splits than there are cores.
 
     A landed table written as one small file scans as a single task, which would parse
-    every document on one core. Large inputs already split into many more partitions
-    than cores and are left alone, so this never adds a shuffle at scale.
+    every document on one core. A table with fewer splits than the cluster has cores
+    is moved once by a round-robin shuffle, which pays off because parsing and
+    rendering cost far more per byte than moving; a table with at least as many splits
+    as cores (any large input) is left as it is and adds no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
