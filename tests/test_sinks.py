@@ -100,3 +100,13 @@ def test_read_export_files(spark, scratch_dir):
     assert [(r.file_id, r.file_name) for r in rows] == [(7, "7.xml")]
     assert "\u0000" not in rows[0].xml and rows[0].xml.startswith("<bugzilla")
     assert raw.select(F.length("xml")).first()[0] == len(written)
+
+
+def test_documents_need_an_id(spark, scratch_dir):
+    import pytest
+
+    from tracklift.sinks.documents import write_documents
+
+    docs = spark.createDataFrame([(1, "{}"), (None, "{}")], "id bigint, document string").coalesce(1)
+    with pytest.raises(Exception, match="without an id"):
+        write_documents(docs, scratch_dir + "/docs")
