@@ -156,3 +156,65 @@ def test_label_coverage(spark):
     got = sorted(tuple(r) for r in label_coverage(translated, responses, current, "confirmed").collect())
     assert got == [(1, 401, True, True, True), (2, 402, False, False, False),
                    (3, 403, None, True, False), (4, 404, None, None, None)]
+
+
+def test_violation_counts_against_brute_force(spark):
+    from tracklift.plans.reports import violation_counts
+
+    violations = spark.createDataFrame(
+        [(1, "1.xml", "status"), (1, "1.xml", "timestamp"), (2, "2.xml", "status"), (2, "2.xml", "status"),
+         (None, "x (1).xml", "file_name"), (9, "9.xml", "notice")], "file_id bigint, file_name string, rule string")
+    missing = spark.createDataFrame([(4, "4.xml"), (None, "5.xml.part"), (7, "7.xml")],
+                                    "file_id bigint, file_name string")
+    got = sorted(tuple(r) for r in violation_counts(violations, missing).collect())
+    rows = [tuple(r) for r in violations.collect()] + [(i, n, "missing") for i, n in missing.collect()]
+    expected = []
+    for rule in sorted({r for _, _, r in rows}):
+        hits = [(i, n) for i, n, r in rows if r == rule]
+        ids = [i for i, _ in hits if i is not None]
+        expected.append((rule, len({n for _, n in hits}), min(ids) if ids else None, max(ids) if ids else None))
+    assert got == sorted(expected)
+
+
+def test_unmapped_logins(spark):
+    from tracklift.plans.reports import unmapped_logins
+
+    issues = spark.createDataFrame(
+        [(1, "a@x"), (2, "a@x"), (3, "B@x"), (4, None), (5, "c@x"), (6, "d@x")], "bug_id bigint, assignee string")
+    login_map = spark.createDataFrame([("b@x", "bee"), ("c@x", None), ("d@x", "dee")],
+                                      "source_login string, target_login string")
+    got = sorted(tuple(r) for r in unmapped_logins(issues, login_map).collect())
+    # a@x has no row; B@x differs from a row only by case, so it has none either; c@x has a row without target.
+    assert got == [("B@x", 1, False), ("a@x", 2, False), ("c@x", 1, True)]
+
+
+def test_issue_state_drift(spark):
+    from tracklift.plans.reports import issue_state_drift
+
+    translated = spark.createDataFrame([(1, 401, "open"), (2, 402, "closed"), (3, 403, "open"), (4, 404, "open")],
+                                       "bug_id bigint, number bigint, migrated_state string")
+    current = spark.createDataFrame(
+        [(401, '{"state":"closed"}'), (402, '{"state":"closed"}'), (403, '{"title":"no state"}')],
+        "number bigint, item string")
+    got = [tuple(r) for r in issue_state_drift(translated, current).collect()]
+    assert got == [(1, 401, "open", "closed")]
+
+
+def test_collect_ids_by_status_against_brute_force(spark):
+    from tracklift.plans.labels import ID_BUCKET, collect_ids_by_status
+
+    rng = random.Random(17)
+    rows = []
+    for _ in range(600):
+        bug = rng.choice([rng.randint(1, 3 * ID_BUCKET), rng.randint(1, 50)])
+        status = rng.choice(["CONFIRMED", "NEW", "RESOLVED", None])
+        violations = [] if rng.random() < 0.8 else ["ever_confirmed"]
+        rows.append((bug, f"{bug}.xml", status, violations))
+    bugs = spark.createDataFrame(rows, "file_id bigint, file_name string, bug_status string, violations array<string>")
+    got = {r.status: (list(r.ids), r.n) for r in collect_ids_by_status(bugs, ("CONFIRMED", "NEW", "GONE")).collect()}
+    expected = {}
+    for status in ("CONFIRMED", "NEW"):
+        ids = sorted({b for b, _, s, v in rows if s == status and not v})
+        expected[status] = (ids, len(ids))
+    assert got == expected
+    assert max(expected["CONFIRMED"][0]) > ID_BUCKET
