@@ -110,3 +110,21 @@ def test_documents_need_an_id(spark, scratch_dir):
     docs = spark.createDataFrame([(1, "{}"), (None, "{}")], "id bigint, document string").coalesce(1)
     with pytest.raises(Exception, match="without an id"):
         write_documents(docs, scratch_dir + "/docs")
+
+
+def test_sharded_document_round_trip(spark, settings, scratch_dir):
+    docs = {f"{i}.xml": WORKED.replace("<bug_id>101", f"<bug_id>{i}") for i in (9, 10, 100, 2048)}
+    issues = issues_of(spark, docs, settings)
+    folder = f"{scratch_dir}/docs"
+    assert write_issue_documents(issues, folder, shard_width=100) == 4
+    assert write_issue_documents(issues, folder, shard_width=100) == 4
+    assert sorted(os.listdir(folder)) == ["0", "1", "20"]
+    assert sorted(os.listdir(f"{folder}/0")) == ["10.json", "9.json"]
+    assert os.listdir(f"{folder}/20") == ["2048.json"]
+    back, rejected = scan_issue_documents(spark, folder)
+    assert rejected.count() == 0
+    flat = f"{scratch_dir}/flat"
+    write_issue_documents(issues, flat)
+    flat_back, _ = scan_issue_documents(spark, flat)
+    assert sorted(map(str, back.collect())) == sorted(map(str, flat_back.collect()))
+    assert sorted(r.id for r in back.collect()) == [9, 10, 100, 2048]

@@ -92,6 +92,8 @@ class Settings:
     # The highest issue number on the new tracker before the import; imported bugs take
     # the numbers after it, one each, in ascending bug id.
     last_number_before_import: int = 400
+    # Documents per subfolder of a documents folder; None writes one flat folder.
+    document_shard_width: int | None = None
 
 
 DEFAULT = Settings()

@@ -110,7 +110,7 @@ def export_issue_documents(raw: DataFrame, out: MigrationOutputs,
                .unionByName(missing.select("file_id", "file_name", F.array(F.lit("missing")).alias("reasons"))))
     rejects.write.mode("overwrite").parquet(out.rejects)
     issues = accepted_issues(stage)
-    write_issue_documents(issues, out.documents)
+    write_issue_documents(issues, out.documents, settings.document_shard_width)
     return issues
 
 
