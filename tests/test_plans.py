@@ -55,3 +55,12 @@ def test_snapshot_and_label_plans_stay_in_the_jvm(spark, data_dir):
         labels.labelling_bugs(exports(spark, data_dir)), links, pages(spark, data_dir))
     for df in (snaps, held, requests, rejects):
         assert not re.search(PYTHON_NODES, plan_of(df))
+
+
+def test_snapshot_reads_only_the_response_log(spark, data_dir, scratch_dir):
+    from tracklift import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    pages(spark, data_dir).write.parquet(f"{scratch_dir}/tracker_pages.parquet")
+    alone = jobs.snapshot_issues(spark, scratch_dir).count()
+    assert alone == jobs.snapshot_issues(spark, source).count() > 0

@@ -312,7 +312,7 @@ def join_issue_comments(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_issues(spark: SparkSession, root: str) -> DataFrame:
     out = snapshot.SnapshotOutputs(output_path(spark, "snapshot_issues", "run"))
-    return snapshot.run_snapshot(load(spark, root, "tracker_pages"), load(spark, root, "bug_exports"), out)
+    return snapshot.run_snapshot(load(spark, root, "tracker_pages"), out)
 
 
 def comment_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
