@@ -64,3 +64,15 @@ def test_snapshot_reads_only_the_response_log(spark, data_dir, scratch_dir):
     pages(spark, data_dir).write.parquet(f"{scratch_dir}/tracker_pages.parquet")
     alone = jobs.snapshot_issues(spark, scratch_dir).count()
     assert alone == jobs.snapshot_issues(spark, source).count() > 0
+
+
+def test_checks_alone_skip_all_rendering(spark, data_dir):
+    from tracklift.operators.bugs import convert_bugs
+    from tracklift.sources.exports import parse_bug_xml
+
+    converted = convert_bugs(parse_bug_xml(exports(spark, data_dir)))
+    checks = converted.select("file_id", "violations")._jdf.queryExecution().optimizedPlan().toString()
+    full = converted._jdf.queryExecution().optimizedPlan().toString()
+    for marker in ("(?=PR)", "```"):
+        assert marker in full
+        assert marker not in checks

@@ -31,7 +31,8 @@ def with_replies(bugs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     Each reply carries ``pos`` (1 for the second comment), ``login``, ``bug_when``,
     ``created_at``/``updated_at`` (its time in UTC), ``text`` and ``notice`` (the
     human text and the italicised duplicate notice), ``mode``, ``body`` and the check
-    flags ``time_ok`` and ``notice_ok``.
+    flags ``time_ok`` and ``notice_ok``. The same flags also come as ``reply_checks``,
+    computed before rendering, which is what the checks read.
     """
     links = settings.links
     df = bugs.withColumn("replies", F.transform(
@@ -43,6 +44,11 @@ def with_replies(bugs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     df = _stage(df, "replies", lambda r: r.withField("cut", text.notice_cut(r["trimmed"])))
     df = _stage(df, "replies", lambda r: r.withField(
         "parts", text.split_notice(r["trimmed"], r["cut"]["start"], links)))
+    # The rule flags, taken before rendering as a column of their own: a plan that
+    # only needs the checks drops the rendering stages below entirely.
+    df = df.withColumn("reply_checks", F.transform(F.col("replies"), lambda r: F.struct(
+        fields.time_ok(r["bug_when"]).alias("time_ok"),
+        ((r["cut"]["kinds"] < 2) & r["parts"]["well_formed"]).alias("notice_ok"))))
     df = _stage(df, "replies", lambda r: r.withField(
         "rendered", text.render_markdown(r["parts"]["text"], links, settings.wrap_width))
         .withField("mode", text.markdown_mode(r["parts"]["text"])))
@@ -60,7 +66,10 @@ def with_replies(bugs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
 
 def with_attachment_comments(bugs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Add ``attachment_comments``: one comment announcing each attachment, in order."""
+    """Add ``attachment_comments``: one comment announcing each attachment, in order.
+
+    ``attachment_checks`` holds each one's time flag apart from the rendered body.
+    """
     links = settings.links
     df = bugs.withColumn("attachment_comments", F.transform(F.col("attachment"), lambda a, i: F.struct(
         (i + 1).alias("pos"), a["attachid"].alias("attachid"), a["attacher"].alias("login"),
@@ -68,6 +77,7 @@ def with_attachment_comments(bugs: DataFrame, settings: Settings = DEFAULT) -> D
         (fields.time_ok(a["date"]) & fields.time_ok(a["delta_ts"])).alias("time_ok"),
         fields.attachment_link(a, links).alias("link"),
         F.coalesce(a["desc"], F.lit("")).alias("desc"))))
+    df = df.withColumn("attachment_checks", F.transform(F.col("attachment_comments"), lambda c: c["time_ok"]))
     return _stage(df, "attachment_comments", lambda c: c.withField("body", F.concat(
         F.lit("Attached "), c["link"], F.lit(": "),
         text.render_markdown(c["desc"], links, settings.wrap_width))).dropFields("desc"))
@@ -129,7 +139,11 @@ REF_FIELDS = ("blocked", "dependson", "see_also")
 
 
 def with_refs(bugs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Add ``refs``: every blocks, depends-on and see-also value, classified and rendered."""
+    """Add ``refs``: every blocks, depends-on and see-also value, classified and rendered.
+
+    ``ref_checks`` tells, per value and apart from the rendering, whether it is a bug
+    reference or an acceptable external link.
+    """
     links = settings.links
     def classify(name: str):
         return lambda v, i: F.struct(
@@ -139,6 +153,7 @@ def with_refs(bugs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     per_field = [F.transform(F.col(name), classify(name)) for name in REF_FIELDS]
     df = bugs.withColumn("refs", F.concat(*per_field))
+    df = df.withColumn("ref_checks", F.transform(F.col("refs"), lambda r: r["bug_id"].isNotNull() | r["ok"]))
     return _stage(df, "refs", lambda r: r.withField("ref", F.when(
         r["bug_id"].isNotNull(), fields.bug_link(r["bug_id"], links)).otherwise(
         text.render_markdown(F.coalesce(r["value"], F.lit("")), links, settings.wrap_width))))
@@ -194,14 +209,15 @@ def rule_failures(settings: Settings = DEFAULT) -> dict[str, Column]:
     """Each data-quality rule as a column that is true when the bug breaks it.
 
     Needs the columns of ``with_replies``, ``with_attachment_comments``, ``with_status``
-    and ``with_refs``. Rules that need a parsed document are false for one that did not
+    and ``with_refs``; it reads only their check columns, never rendered text, so a plan
+    that needs no more than the checks skips all rendering. Rules that need a parsed document are false for one that did not
     parse; the others are still checked.
     """
     parsed = F.col("corrupt").isNull()
     file_id = F.col("file_id")
     times_ok = (fields.time_ok(F.col("creation_ts")) & fields.time_ok(F.col("delta_ts"))
-                & F.forall(F.col("replies"), lambda r: r["time_ok"])
-                & F.forall(F.col("attachment_comments"), lambda a: a["time_ok"]))
+                & F.forall(F.col("reply_checks"), lambda r: r["time_ok"])
+                & F.forall(F.col("attachment_checks"), lambda ok: ok))
     return {
         "file_name": file_id.isNull(),
         "well_formed": ~parsed,
@@ -214,8 +230,8 @@ def rule_failures(settings: Settings = DEFAULT) -> dict[str, Column]:
         "dup_id": parsed & _fails(F.col("dup_id_ok")),
         "timestamp": parsed & _fails(times_ok),
         "description": parsed & (F.size(F.col("long_desc")) == 0),
-        "external_ref": parsed & F.exists(F.col("refs"), lambda r: r["bug_id"].isNull() & ~r["ok"]),
-        "notice": parsed & F.exists(F.col("replies"), lambda r: ~r["notice_ok"]),
+        "external_ref": parsed & F.exists(F.col("ref_checks"), lambda ok: ~ok),
+        "notice": parsed & F.exists(F.col("reply_checks"), lambda r: ~r["notice_ok"]),
         "ever_confirmed": parsed & (F.col("bug_status") == "CONFIRMED")
         & ~F.col("everconfirmed").eqNullSafe(F.lit("1")),
     }
