@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from tracklift.config import Settings
 from tracklift.operators.sequence import number_in_order
