@@ -1,6 +1,5 @@
 import random
 
-
 from tracklift.config import Settings
 from tracklift.operators.sequence import number_in_order
 from tracklift.plans.reports import import_number_forecast, login_case_collisions
