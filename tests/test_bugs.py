@@ -200,3 +200,15 @@ def test_attachment_inventory(spark, settings):
         (101, 1, "12", "a.c", 9, "a@t.example", False, [1], len("Created attachment 123 and more")),
         (101, 2, "77", "b.c", 1, "a@t.example", True, [], 0)]
     assert str(rows[0].created_at) == str(rows[1].created_at)
+
+
+def test_reference_patterns_end_like_whole_token_matches(spark, settings):
+    # A final newline may precede the end of a token; a carriage return or a Unicode
+    # line separator may not.
+    values = ["r254044", "r254044\n", "r254044\r", "abc123\u2028", "42", "42\n", "42\r", "PR42\u0085"]
+    df = one_column(spark, values).withColumn("i", F.monotonically_increasing_id())
+    rows = df.select(
+        "i", fields.normalize_commit_ref(F.col("t"), settings.links).alias("c"),
+        fields.bug_ref_id(F.col("t"), settings.links).alias("b")).orderBy("i").collect()
+    assert [r.c for r in rows[:4]] == ["[rL254044](S:/254044)", "[rL254044](S:/254044)", "r254044\r", "abc123\u2028"]
+    assert [r.b for r in rows[4:]] == ["42", "42", None, None]
