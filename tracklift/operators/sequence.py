@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklift.plans.workspace import write_table
 
 _POSITION_BITS = 33
 
@@ -29,7 +28,8 @@ def number_in_order(df: DataFrame, key: str, first: int, path: str, name: str =
     ordered = df.repartitionByRange(key).sortWithinPartitions(key).select(
         "*", F.shiftright(mono, _POSITION_BITS).alias("__part"),
         mono.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("__pos"))
-    stored = write_table(ordered, path)
+    ordered.write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
     counts = stored.groupBy("__part").agg(F.count(F.lit(1)).alias("__count"))
     before = F.sum("__count").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("__part", F.coalesce(before, F.lit(0)).alias("__offset"))
