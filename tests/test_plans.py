@@ -76,3 +76,16 @@ def test_checks_alone_skip_all_rendering(spark, data_dir):
     for marker in ("(?=PR)", "```"):
         assert marker in full
         assert marker not in checks
+
+
+def test_spread_shuffles_only_inputs_with_fewer_splits_than_cores(spark, scratch_dir):
+    from tracklift.plans.workspace import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).repartition(cores * 2).write.parquet(f"{scratch_dir}/many")
+    spark.range(1000).coalesce(1).write.parquet(f"{scratch_dir}/one")
+    many = spark.read.parquet(f"{scratch_dir}/many")
+    one = spark.read.parquet(f"{scratch_dir}/one")
+    assert "Exchange" not in plan_of(spread(many))
+    assert "Exchange" in plan_of(spread(one))
+    assert sorted(r.id for r in spread(one).collect()) == list(range(1000))
