@@ -212,3 +212,12 @@ def test_reference_patterns_end_like_whole_token_matches(spark, settings):
         fields.bug_ref_id(F.col("t"), settings.links).alias("b")).orderBy("i").collect()
     assert [r.c for r in rows[:4]] == ["[rL254044](S:/254044)", "[rL254044](S:/254044)", "r254044\r", "abc123\u2028"]
     assert [r.b for r in rows[4:]] == ["42", "42", None, None]
+
+
+def test_export_file_names(spark):
+    from tracklift.sources.exports import file_id_of
+
+    names = ["12.xml", "012.xml", "12.xml\n", "12 (1).xml", "12.xml.part", "x12.xml", ".xml"]
+    df = one_column(spark, names).withColumn("i", F.monotonically_increasing_id())
+    got = [r.id for r in df.select("i", file_id_of(F.col("t")).alias("id")).orderBy("i").collect()]
+    assert got == [12, 12, None, None, None, None, None]

@@ -44,7 +44,7 @@ XML_OPTIONS = {
 }
 
 # A landed export file name: ASCII digits then exactly ".xml".
-EXPORT_FILE_NAME = r"^([0-9]+)\.xml$"
+EXPORT_FILE_NAME = r"^([0-9]+)\.xml\z"
 
 
 def file_id_of(file_name: Column, pattern: str = EXPORT_FILE_NAME) -> Column:
