@@ -20,7 +20,7 @@ STRIDE = 16         # subwords that each window scores
 WIDTH = 32
 FREQUENT = 190
 MERGES = 500        # the vocabulary's most frequent subwords in use
-_BATCH = 256        # windows scored at a time
+_BATCH = 64        # windows scored at a time
 
 
 @lru_cache(maxsize=1)
@@ -137,24 +137,31 @@ class AttentionModel:
         gap = np.arange(past, WINDOW)[:, None] - lanes
         distance = np.where(gap < 0, -np.inf, w["distance"][np.maximum(gap, 0)]).astype(np.float32)
         query = w["query"] / np.float32(np.sqrt(WIDTH))
+        last = np.vstack([w["out"], w["bias"]])         # the bias meets a constant 1
+        # Buffers are kept between batches: fresh memory costs more than the arithmetic.
+        hidden = np.ones((_BATCH * STRIDE, WIDTH + 1), np.float32)
+        scores = np.empty((_BATCH * STRIDE, last.shape[1]), np.float32)
+        mixed = np.empty((_BATCH, STRIDE, WIDTH), np.float32)
+        ones, row = np.ones(last.shape[1], np.float32), np.arange(len(scores))
         for i in range(0, len(begin), _BATCH):
             b, text = begin[i:i + _BATCH], of[i:i + _BATCH]
+            n = len(b)
             at = b[:, None] - 1 - past + lanes
             before = at - start[text][:, None]          # -1 stands for the start of the text
-            seen = np.where(before >= 0, classes[np.clip(at, 0, len(classes) - 1)], FREQUENT + 2)
-            a = np.matmul(query[seen[:, past:]], w["key"][seen].transpose(0, 2, 1))
+            seen = np.where(before >= 0, classes.take(at, mode="clip"), FREQUENT + 2)
+            own = seen[:, past:]
+            a = np.matmul(query.take(own, 0), w["key"].take(seen, 0).transpose(0, 2, 1))
             a += distance
             np.exp(a, out=a)
             a *= (before >= -1)[:, None, :]
-            a /= a.sum(-1, keepdims=True)
-            h = np.matmul(a, w["value"][seen])
-            h += w["own"][seen[:, past:]]
-            np.tanh(h, out=h)
-            scores = h.reshape(-1, WIDTH) @ w["out"]
-            scores += w["bias"]
+            h = np.matmul(a, w["value"].take(seen, 0), out=mixed[:n])
+            h /= (a @ ones[:WINDOW])[:, :, None]
+            h += w["own"].take(own, 0)
+            np.tanh(h.reshape(-1, WIDTH), out=hidden[:n * STRIDE, :WIDTH])
+            s = np.matmul(hidden[:n * STRIDE], last, out=scores[:n * STRIDE])
             target = b[:, None] + np.arange(STRIDE)
             real = target < start[text + 1][:, None]
-            chosen = scores[np.arange(len(scores)), classes[np.minimum(target, len(classes) - 1)].ravel()]
-            np.exp(scores, out=scores)
-            out[target[real]] = (chosen - np.log(scores.sum(-1)))[real.ravel()]
+            chosen = s[row[:len(s)], classes.take(target, mode="clip").ravel()]
+            np.exp(s, out=s)
+            out[target[real]] = (chosen - np.log(s @ ones))[real.ravel()]
         return out

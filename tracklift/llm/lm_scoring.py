@@ -13,14 +13,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklift.llm.attention_model import AttentionModel, subwords
 from tracklift.llm.ranks import stored
 from tracklift.llm.words import distinct, split_words, sums_by_text
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 ATTENTION_SHARE = 0.8       # weight of the attention model in the blend
 _END = 0                    # stands for the end of a text among the word hashes
 
@@ -64,10 +64,10 @@ def score_texts(docs: DataFrame, training: Column, model: AttentionModel, id_col
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     keyed = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(max(1, math.ceil(size / BLOCK_BYTES)))))
     words = keyed.groupBy("block").applyInArrow(_block_words, "block long, word long, n long")
-    # The first block that knows a word also stands for it in the totals.
-    counts = words.groupBy("word").agg(F.sum("n").alias("count"), F.min("block").alias("first"))
-    known = stored(words.drop("n").join(counts.where("count > 0"), "word").select(
-        "block", "word", "count", (F.col("block") == F.col("first")).alias("is_first")))
+    # A word has one row for each block that uses it, however often texts repeat it.
+    word = Window.partitionBy("word")
+    known = stored(words.select("block", "word", F.sum("n").over(word).alias("count"), (F.col("block") == F.min("block").over(word)).alias("is_first"))
+                   .where("count > 0"))
     total, kinds = known.where("is_first").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

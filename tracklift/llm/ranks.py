@@ -8,6 +8,8 @@ many tasks as it has buckets.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,13 @@ def hash_bucket(h: Column) -> Column:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, so later steps only read it."""
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint()
+    """``df`` written once to a new folder on the cluster's shared storage, and read back.
+
+    Later steps only read it, and losing an executor loses none of it.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_running(df: DataFrame, group: list[str], bucket: Column, order: list[Column],
