@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,6 +25,7 @@ Q = 10
 PIECE = 120                 # long items are searched for in pieces of at least this length
 BLOCK_BYTES = 2 << 20       # benchmark text that is searched for in one pass over the documents
 _FILTER_BITS = 23
+_SLICE = 4 << 20
 
 _KEPT = np.zeros(256, bool)
 _KEPT[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -150,6 +152,17 @@ class Passages:
         return [(r, item, e) for (r, item), e in best.items()]
 
 
+def _indexes(benchmark: DataFrame, edit_share: float, item_col: str, text_col: str) -> Iterator[Broadcast]:
+    """The benchmark's passages, in blocks of bounded size."""
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text is not null")
+    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(1, math.ceil(total / BLOCK_BYTES))
+    for block in range(n):
+        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == block).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            Passages.build([r["item"] for r in rows], [r["text"] for r in rows], edit_share))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """One row (id, item id, ``edits``) for each row of ``docs`` and benchmark item found in it.
@@ -161,26 +174,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05,
     other columns are ignored. The benchmark is taken in blocks of bounded size, each
     searched for in one pass over the documents.
     """
-    spark = docs.sparkSession
-    queries = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
-    total = queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(1, math.ceil(total / BLOCK_BYTES))
-    item_kind = queries.schema["item"].dataType.simpleString()
-    item_type = to_arrow_type(queries.schema["item"].dataType)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_kind = source.schema["id"].dataType.simpleString()
+    item = benchmark.schema[item_col].dataType
+    item_type = to_arrow_type(item)
     found = None
-    for block in range(n_blocks):
-        rows = queries.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(Passages.build([r["item"] for r in rows], [r["text"] for r in rows], edit_share))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for part in text_slices(batches, limit=4 << 20):
-                hits = shared.value.search(part.column("text").to_pylist())
-                row, item, edits = zip(*hits) if hits else ((), (), ())
-                yield pa.record_batch([part.column("id").take(pa.array(row, pa.int64())), pa.array(item, item_type),
+    for index in _indexes(benchmark, edit_share, item_col, item_text_col):
+        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for part in text_slices(batches, limit=_SLICE):
+                hits = index.value.search(part.column("text").to_pylist())
+                row, items, edits = zip(*hits) if hits else ((), (), ())
+                yield pa.record_batch([part.column("id").take(pa.array(row, pa.int64())), pa.array(items, item_type),
                                        pa.array(edits, pa.int64())], ["id", "item", "edits"])
 
-        part = source.mapInArrow(run, f"id {id_kind}, item {item_kind}, edits long")
+        part = source.mapInArrow(run, f"id {source.schema['id'].dataType.simpleString()}, item {item.simpleString()}, edits long")
         found = part if found is None else found.unionAll(part)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.05, text_col: str = "text",
+               item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, in whose text no benchmark item is found."""
+    for index in _indexes(benchmark, edit_share, item_col, item_text_col):
+        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            for part in text_slices(batches, text_col, _SLICE):
+                clean = np.ones(len(part), bool)
+                clean[[row for row, _, _ in index.value.search(part.column(text_col).to_pylist())]] = False
+                yield part.filter(pa.array(clean))
+
+        docs = docs.mapInArrow(run, docs.schema)
+    return docs

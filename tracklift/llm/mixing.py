@@ -115,3 +115,16 @@ def mix_documents(docs: DataFrame, source: Column, size: Column, key: list[Colum
     both = words_taken(words_taken(line, "_begin", "_from"), "_end", "_to")
     return (both.withColumns({"size": F.col("_size"), "taken": F.col("_to") - F.col("_from")})
             .drop("_source", "_size", "_order", "_begin", "_end", "_name", "_blocks", "_from", "_to"))
+
+
+def repeat_to_mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often as the mix takes them.
+
+    Documents stay whole: each appears as many times as the words taken from it fill it,
+    rounded, so up to twice. Texts without words never appear.
+    """
+    held = docs.select(F.struct("*").alias("_doc"))
+    size = F.coalesce(F.regexp_count(F.col("_doc")[text_col], F.lit(WORD)), F.lit(0)).cast("long")
+    mixed = mix_documents(held, F.col("_doc")[source_col], size, [F.col("_doc")[id_col], F.col("_doc")[text_col]], **options)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return mixed.where((F.col("size") > 0) & (times > 0)).select("_doc", F.explode(F.sequence(F.lit(1), times))).select("_doc.*")

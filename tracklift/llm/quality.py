@@ -73,6 +73,26 @@ def repeated_lines(text: str | None) -> tuple[int, int]:
 _TO_SPACE = {ord(c): " " for c in _BLANKS}
 
 
+def _measure(texts: pa.Array, rules: QualityRules) -> dict[str, np.ndarray]:
+    words = split_words(texts)
+    n_words = words.counts
+    chars = sums_by_text(words.chars, words.first)
+    some = np.maximum(chars, 1)
+    inside = {n: repeated_words(words, n) for n in {*rules.max_repeated_chars, WINDOW}}
+    n_repeat = sums_by_text(inside[WINDOW].astype(np.int64), words.first)
+    shares = {f"repeated_chars_{n}": sums_by_text(words.chars * inside[n], words.first) / some for n in sorted(rules.max_repeated_chars)}
+    symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[words.data], dtype=np.int64)])
+    n_symbols = symbols[words.offsets[1:]] - symbols[words.offsets[:-1]]
+    lines = np.array([repeated_lines(t) for t in texts.to_pylist()], np.int64).reshape(-1, 2)
+    line_share = lines[:, 1] / some
+    failed = (n_words < rules.min_words) | (100 * n_repeat > round(100 * rules.max_repeated_word_share) * n_words)
+    kept = ~failed & (line_share <= rules.max_repeated_line_chars) & (n_symbols <= rules.max_symbols_per_word * n_words)
+    for n, limit in rules.max_repeated_chars.items():
+        kept &= shares[f"repeated_chars_{n}"] <= limit
+    return {"n_words": n_words, "word_chars": chars, "n_symbols": n_symbols, "n_dup_lines": lines[:, 0].copy(), "n_repeat_words": n_repeat,
+            "base_failed": failed, "kept": kept, **shares, "repeated_line_chars": line_share}
+
+
 def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules(),
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs`` with its repetition measures and the verdict ``kept``.
@@ -81,34 +101,23 @@ def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules(),
     windows; ``kept`` also needs every coverage and symbol limit. A null or blank text
     has no words, so it fails. Repeated rows each give a row; other columns are ignored.
     """
-    lengths = sorted(rules.max_repeated_chars)
-    names = [f"repeated_chars_{n}" for n in lengths]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            words = split_words(part.column("text"))
-            n_words = words.counts
-            chars = sums_by_text(words.chars, words.first)
-            some = np.maximum(chars, 1)
-            at = {n: repeated_words(words, n) for n in {*lengths, WINDOW}}
-            n_repeat = sums_by_text(at[WINDOW].astype(np.int64), words.first)
-            shares = [sums_by_text(words.chars * at[n], words.first) / some for n in lengths]
-            symbols = np.concatenate([[0], np.cumsum(_SYMBOLS[words.data], dtype=np.int64)])
-            n_symbols = symbols[words.offsets[1:]] - symbols[words.offsets[:-1]]
-            lines = np.array([repeated_lines(t) for t in part.column("text").to_pylist()], np.int64).reshape(-1, 2)
-            line_share = lines[:, 1] / some
-            failed = (n_words < rules.min_words) | (100 * n_repeat > round(100 * rules.max_repeated_word_share) * n_words)
-            kept = ~failed & (line_share <= rules.max_repeated_line_chars) & (n_symbols <= rules.max_symbols_per_word * n_words)
-            for n, share in zip(lengths, shares):
-                kept &= share <= rules.max_repeated_chars[n]
-            yield pa.record_batch(
-                [part.column("id"), *map(pa.array, (n_words, chars, n_symbols, lines[:, 0].copy(), n_repeat, failed, kept, *shares, line_share))],
-                ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                 *names, "repeated_line_chars"])
+            found = _measure(part.column("text"), rules)
+            yield pa.record_batch([part.column("id"), *map(pa.array, found.values())], ["id", *found])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    measures = "".join(f", {name} double" for name in names)
+    shares = "".join(f", repeated_chars_{n} double" for n in sorted(rules.max_repeated_chars))
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(run, f"id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                             f"n_repeat_words long, base_failed boolean, kept boolean{measures}, repeated_line_chars double")
+                             f"n_repeat_words long, base_failed boolean, kept boolean{shares}, repeated_line_chars double")
             .withColumnRenamed("id", id_col))
+
+
+def keep_good_texts(docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text passes every rule."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, text_col):
+            yield part.filter(pa.array(_measure(part.column(text_col), rules)["kept"]))
+
+    return docs.mapInArrow(run, docs.schema)

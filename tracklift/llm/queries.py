@@ -11,6 +11,7 @@ from tracklift.llm.decontamination import find_leaks
 from tracklift.llm.language_id import identify_languages, train_language_models
 from tracklift.llm.lm_scoring import fit_attention_model, score_texts
 from tracklift.llm.mixing import WORD, mix_documents
+from tracklift.llm.near_duplicates import group_near_duplicates
 from tracklift.llm.personal_data import find_personal_data, train_contact_model
 from tracklift.llm.quality import measure_quality
 from tracklift.llm.ranks import stored
@@ -69,6 +70,11 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken")
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return group_near_duplicates(documents(spark, root))
+
+
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact token count of every document under the vocabulary named by ``TOKENIZER_DIR``."""
     return count_tokens(documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
