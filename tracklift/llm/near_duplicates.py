@@ -28,6 +28,7 @@ from tracklift.llm.words import Words, distinct, mix, power_tables, split_words,
 SHINGLE = 5
 SMALLEST_BAND = 64
 GROUP_SHINGLES = 1 << 21        # shingles of a block of a family
+FILTER_BITS = 26
 _SLICE = 4 << 20
 
 
@@ -208,34 +209,55 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """A bit for each of 2**``FILTER_BITS`` remainders, set if one of the 64-bit ``value`` has it.
+
+    Its size is the same for any number of values; a wrongly set bit only costs time.
+    """
+    size = 1 << FILTER_BITS - 3 - 12        # 4,096 rows, each with its part of the bits
+
+    def pack(table: pa.Table) -> pa.Table:
+        bits = np.zeros(size * 8, bool)
+        bits[table.column("bit").to_numpy() % (size * 8)] = True
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    bit = F.pmod("value", F.lit(1 << FILTER_BITS))
+    rows = values.select(bit.alias("bit"), F.floor(bit / (size * 8)).alias("part")).groupBy("part").applyInArrow(pack, "part long, bits binary").collect()
+    whole = np.zeros((4096, size), np.uint8)
+    for r in rows:
+        whole[r["part"]] = np.frombuffer(r["bits"], np.uint8)
+    return whole.ravel()
+
+
 def _links(rows: DataFrame, described: DataFrame, families: DataFrame) -> DataFrame:
     """Links between similar sets of each family."""
     member = (described.join(families.withColumnRenamed("node", "key"), "key")
               .groupBy("key").agg(F.min("n").alias("n"), F.min("group").alias("family"), F.min(F.struct("id")).alias("who")))
     size = member.groupBy("family").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).alias("blocks"))
-    member = stored(member.join(size, "family").select("key", "family", "blocks", F.col("who.id").alias("id")))
+    # One document stands for each set; its tag tells it from copies.
+    member = stored(member.join(size, "family").select("key", "family", "blocks", F.xxhash64("who.id").alias("tag")))
+    wanted = rows.sparkSession.sparkContext.broadcast(_bitmap(member.select(F.col("key").bitwiseXOR(F.col("tag")).alias("value"))))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = wanted.value
         for part in text_slices(batches, limit=_SLICE):
             shingles, start = shingle_sets(split_words(part.column("text"), fold_case=True))
-            right = set_keys(shingles, start) == part.column("key").to_numpy()      # ids may repeat with other texts
-            parts = [shingles[a:b].tobytes() for a, b in zip(start[:-1], start[1:])]
-            yield pa.record_batch([part.column("key"), part.column("family"), part.column("blocks"), pa.array(parts, pa.binary())],
-                                  ["key", "family", "blocks", "shingles"]).filter(pa.array(right))
-
-    wanted = rows.withColumnRenamed("id", "_id").join(member, F.col("_id").eqNullSafe(F.col("id"))).select("key", "family", "blocks", "text")
-    block = F.pmod("key", "blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (wanted.mapInArrow(sets, "key long, family long, blocks long, shingles binary").withColumn("mine", block).withColumn("other", other)
+            keys, tags = set_keys(shingles, start), part.column("tag").to_numpy()
+            bit = (keys ^ tags) & ((1 << FILTER_BITS) - 1)
+            some = np.flatnonzero((bitmap[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1)
+            parts = [shingles[start[i]:start[i + 1]].tobytes() for i in some]
+            yield pa.record_batch([pa.array(keys[some]), pa.array(tags[some]), pa.array(parts, pa.binary())], ["key", "tag", "shingles"])
+
+    found = (rows.select("text", F.xxhash64("id").alias("tag")).mapInArrow(sets, "key long, tag long, shingles binary")
+             .join(member, ["key", "tag"]).dropDuplicates(["key", "tag"]))
+    dealt = (found.withColumn("mine", F.pmod("key", "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("family", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"), "mine", "key", "shingles"))
 
     def compare(table: pa.Table) -> pa.Table:
-        keys, where = np.unique(table.column("key").to_numpy(), return_index=True)
-        table = table.take(pa.array(where))
         parts = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         start = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
         side = table.column("mine").to_numpy() != table.column("i")[0].as_py()
-        left, right = similar_links(keys, np.concatenate(parts), start, side)
+        left, right = similar_links(table.column("key").to_numpy(), np.concatenate(parts), start, side)
         return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
     return dealt.groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
