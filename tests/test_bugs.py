@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import one_column
@@ -221,3 +222,24 @@ def test_export_file_names(spark):
     df = one_column(spark, names).withColumn("i", F.monotonically_increasing_id())
     got = [r.id for r in df.select("i", file_id_of(F.col("t")).alias("id")).orderBy("i").collect()]
     assert got == [12, 12, None, None, None, None, None]
+
+
+_ROOT = '<bugzilla version="5" urlbase="u" maintainer="m" exporter="e">'
+
+
+@pytest.mark.parametrize("xml, ok", [
+    (f"{_ROOT}<bug><t>x</t></bug></bugzilla>", True),
+    (f'{_ROOT}<bug><t><![CDATA[<bug id="7">]]></t></bug></bugzilla>', True),
+    (f"{_ROOT}<!-- <bug > --><bug><t>x</t></bug></bugzilla>\n", True),
+    ("<bugzilla version='5' urlbase='a>b' maintainer='m' exporter='e'><bug><t>x</t></bug></bugzilla>", True),
+    (f"{_ROOT}<bug><t>x</t></bug><note>y</note></bugzilla>", False),
+    (f"{_ROOT}<note>y</note><bug><t>x</t></bug></bugzilla>", False),
+    (f"{_ROOT}<bug><t>x</t></bug></bugzilla><more/>", False),
+    (f"{_ROOT}<bug><t>x</t></bug><bug><t>y</t></bug></bugzilla>", False),
+    ("<bugzilla version='5'><bug><t>x</t></bug></bugzilla>", False),
+])
+def test_envelope(spark, xml, ok):
+    from tracklift.operators.bugs import envelope_ok
+
+    df = spark.createDataFrame([(xml,)], "xml string")
+    assert df.select(envelope_ok(F.col("xml"), F.lit(True))).first()[0] is ok

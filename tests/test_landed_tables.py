@@ -17,7 +17,7 @@ def root(request, data_dir):
 def test_accepted_plus_rejected_is_everything(spark, root):
     total = load(spark, root, "bug_exports").count()
     payloads = jobs.migrate_issues(spark, root).count()
-    rejects = spark.read.parquet(output_path(spark, "migrate_issues", "run") + "/rejects")
+    rejects = spark.read.parquet(output_path(spark, root, "migrate_issues", "run", None, None, "lathe/lathe") + "/rejects")
     assert payloads + rejects.select("file_name").distinct().count() == total
     assert payloads > 0
 

@@ -1,3 +1,4 @@
+import pytest
 import json
 from datetime import datetime
 
@@ -137,3 +138,15 @@ def test_intersect_open_issues(spark):
     cand = spark.createDataFrame([(5,), (3,), (3,), (9,)], "number bigint")
     open_ = spark.createDataFrame([(3,), (5,), (7,)], "number bigint")
     assert [r.number for r in intersect_open_issues(cand, open_).collect()] == [3, 5]
+
+
+def test_broken_open_listing_stops_the_label_plan(spark, data_dir, scratch_dir):
+    from tracklift import jobs
+
+    for name in ("bug_exports", "short_links"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    pages = spark.read.parquet(f"{data_dir}/sf0.001/tracker_pages.parquet")
+    broken = F.when(F.col("kind") == "open_issues", F.lit("<html>busy</html>")).otherwise(F.col("body"))
+    pages.withColumn("body", broken).write.parquet(f"{scratch_dir}/tracker_pages.parquet")
+    with pytest.raises(RuntimeError, match="open-issue listing"):
+        jobs.plan_label_backfill(spark, scratch_dir)

@@ -128,3 +128,33 @@ def test_sharded_document_round_trip(spark, settings, scratch_dir):
     flat_back, _ = scan_issue_documents(spark, flat)
     assert sorted(map(str, back.collect())) == sorted(map(str, flat_back.collect()))
     assert sorted(r.id for r in back.collect()) == [9, 10, 100, 2048]
+
+
+def test_outbox_reads_back_in_send_order(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tracklift.sinks.outbox import pending_requests, read_ordered, write_ordered
+
+    rows = spark.range(3000).select(F.col("id").alias("seq"), F.repeat(F.lit("x"), ((F.lit(3000) - F.col("id")) * 3).cast("int")).alias("body"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        write_ordered(rows, "seq", f"{scratch_dir}/outbox")
+        outbox = read_ordered(spark, "seq", f"{scratch_dir}/outbox")
+        assert [r.seq for r in outbox.select("seq").collect()] == list(range(3000))
+        answers = spark.createDataFrame([("import", 5, 202, None), ("import", 6, 500, None)],
+                                        "kind string, parent long, status_code int, received_at timestamp")
+        left = [r.seq for r in pending_requests(outbox, "seq", answers, "import", 202).select("seq").collect()]
+        assert left == [i for i in range(3000) if i != 5]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_runs_on_different_inputs_stay_apart(spark, data_dir):
+    from tracklift import jobs
+
+    large = jobs.build_import_outbox(spark, f"{data_dir}/sf0.01")
+    small = jobs.build_import_outbox(spark, f"{data_dir}/sf0.001")
+    n = small.count()
+    assert 0 < n < large.count()
+    assert jobs.write_issue_documents(spark, f"{data_dir}/sf0.001").count() == n
+    assert jobs.build_import_outbox(spark, f"{data_dir}/sf0.001", last=5).where("seq > 5").count() == 0

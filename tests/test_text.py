@@ -1,3 +1,4 @@
+import pytest
 import random
 
 from pyspark.sql import functions as F
@@ -176,3 +177,15 @@ def test_mention_gates_change_no_result(spark, settings):
         gated_out = apply(spark, values, lambda c: F.regexp_replace(c, F.lit(pattern), F.lit(replacement)))
         plain_out = apply(spark, values, lambda c: F.regexp_replace(c, F.lit(ungated), F.lit(replacement)))
         assert gated_out == plain_out, pattern
+
+
+@pytest.mark.parametrize("emoji", range(6))
+def test_notices_split_exactly_after_emoji(spark, settings, emoji):
+    before = "So it is " + "\N{PARTY POPPER}" * emoji + "!"
+    notices = ["*** Bug 55 has been marked as a duplicate of this bug. ***",
+               "*** This bug has been marked as a duplicate of bug 42 ***", "*** This bug has been marked as a duplicate of 42 ***"]
+    df = one_column(spark, [f"{before}\n\n{n}" for n in notices]).withColumn("trimmed", text.trim_reply(F.col("t")))
+    parts = text.split_notice(F.col("trimmed"), text.notice_cut(F.col("trimmed"))["start"], settings.links)
+    for row, notice in zip(df.select(parts.alias("p")).collect(), notices):
+        assert (row.p.text, row.p.well_formed) == (before, True)
+        assert row.p.notice.startswith("_" + ("[Bug 55]" if "Bug 55" in notice else "This bug"))

@@ -155,7 +155,8 @@ def notice_cut(trimmed: Column) -> Column:
     there is none, or when the text does not end in ``***``) and how many of the three
     notice kinds occur.
     """
-    found = [F.regexp_instr(trimmed, F.lit(p)) for p in NOTICE_PATTERNS]
+    # position() counts characters, as substring() does; regexp_instr() counts an emoji twice.
+    found = [F.coalesce(F.position(F.regexp_substr(trimmed, F.lit(p)), trimmed), F.lit(0)) for p in NOTICE_PATTERNS]
     ends = trimmed.endswith("***")
     first = F.coalesce(*[F.when(f > 0, f) for f in found], F.lit(0))
     kinds = sum((f > 0).cast("int") for f in found)

@@ -23,17 +23,16 @@ from tracklift.operators.listings import (
 )
 from tracklift.operators.reconcile import intersect_open_issues as intersect, resolve_target_ids as resolve
 from tracklift.plans import labels, migration, reports, snapshot
-from tracklift.plans.workspace import load, output_path, write_table
+from tracklift.plans.workspace import load, output_path, spread, write_table
 from tracklift.sinks.documents import read_document_files, scan_issue_documents as scan_documents
-from tracklift.sinks.documents import write_issue_documents as write_documents
-from tracklift.sinks.outbox import import_outbox, label_outbox, pending_requests, write_ordered
+from tracklift.sinks.outbox import import_outbox, label_outbox, pending_requests, read_ordered, write_ordered
 from tracklift.sources.exports import PARSED_COLUMNS, parse_bug_xml as parse, scan_bug_exports as scan
 from tracklift.sources.exports import split_missing_bugs as split_missing
 from tracklift.sources.pages import flatten_listing_pages as flatten, keep_issues as keep, latest_per_number
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
-    return scan(load(spark, root, "bug_exports"))
+    return scan(spread(load(spark, root, "bug_exports")))
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +53,7 @@ def scan_bug_exports(spark: SparkSession, root: str) -> DataFrame:
     """Landed exports with numeric ids and NUL-free text; bad names are recorded."""
     raw = _raw(spark, root)
     (raw.where(F.col("file_id").isNull()).select("file_id", "file_name", F.lit("file_name").alias("rule"))
-     .write.mode("overwrite").parquet(output_path(spark, "scan_bug_exports", "violations")))
+     .write.mode("overwrite").parquet(output_path(spark, root, "scan_bug_exports", "violations")))
     return raw
 
 
@@ -62,7 +61,7 @@ def split_missing_bugs(spark: SparkSession, root: str) -> DataFrame:
     """Which exports lack ``short_desc``; those are written unchanged to a rejects folder."""
     exports = load(spark, root, "bug_exports")
     _, missing = split_missing(exports)
-    missing.write.mode("overwrite").parquet(output_path(spark, "split_missing_bugs", "rejected"))
+    missing.write.mode("overwrite").parquet(output_path(spark, root, "split_missing_bugs", "rejected"))
     return exports.select("file_name", (~F.col("xml").contains("short_desc")).alias("missing"))
 
 
@@ -74,7 +73,7 @@ def parse_bug_xml(spark: SparkSession, root: str) -> DataFrame:
 def compact_bug_exports(spark: SparkSession, root: str) -> DataFrame:
     """Parse every export once and store the bug table as Parquet for later jobs."""
     parsed = _parsed(spark, root).select("file_name", *PARSED_COLUMNS)
-    return write_table(parsed, output_path(spark, "compact_bug_exports", "bugs"))
+    return write_table(parsed, output_path(spark, root, "compact_bug_exports", "bugs"))
 
 
 def validate_bugs(spark: SparkSession, root: str, rule_set: str = "migration") -> DataFrame:
@@ -200,40 +199,37 @@ def unmapped_logins(spark: SparkSession, root: str) -> DataFrame:
     return reports.unmapped_logins(_issues(spark, root), load(spark, root, "login_map"))
 
 
-def _migration_outputs(spark: SparkSession, job: str) -> migration.MigrationOutputs:
-    return migration.MigrationOutputs(output_path(spark, job, "run"))
+def _migration_outputs(spark: SparkSession, root: str, job: str, *parameters: object) -> migration.MigrationOutputs:
+    return migration.MigrationOutputs(output_path(spark, root, job, "run", *parameters))
 
 
-def export_issue_documents(spark: SparkSession, root: str) -> DataFrame:
+def export_issue_documents(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Convert every export, writing rejects, violations and one document per bug."""
-    return migration.export_issue_documents(_raw(spark, root), _migration_outputs(spark, "export_issue_documents"))
+    return migration.export_issue_documents(
+        _raw(spark, root), _migration_outputs(spark, root, "export_issue_documents"), settings)
 
 
 def migrate_issues(spark: SparkSession, root: str, first: int | None = None, last: int | None = None,
-                   repository: str = DEFAULT.repository) -> DataFrame:
+                   repository: str = DEFAULT.repository, settings: Settings = DEFAULT) -> DataFrame:
     """The whole migration; returns the payloads of accepted bugs."""
-    out = _migration_outputs(spark, "migrate_issues")
-    return migration.migrate_issues(_raw(spark, root), load(spark, root, "login_map"), out,
+    out = _migration_outputs(spark, root, "migrate_issues", first, last, repository)
+    return migration.migrate_issues(_raw(spark, root), load(spark, root, "login_map"), out, settings,
                                     first=first, last=last, repository=repository)
 
 
 def write_issue_documents(spark: SparkSession, root: str) -> DataFrame:
     """Write issue documents and return them read back as ``(id, document)``."""
-    folder = output_path(spark, "write_issue_documents", "documents")
-    out = migration.MigrationOutputs(output_path(spark, "write_issue_documents", "run"))
-    issues = migration.export_issue_documents(_raw(spark, root), out)
-    write_documents(issues, folder)
-    return read_document_files(spark, folder).where(F.col("id").isNotNull()).select("id", "document")
+    out = _migration_outputs(spark, root, "write_issue_documents")
+    migration.export_issue_documents(_raw(spark, root), out)
+    return read_document_files(spark, out.documents).where(F.col("id").isNotNull()).select("id", "document")
 
 
 def scan_issue_documents(spark: SparkSession, root: str) -> DataFrame:
     """Issue rows read back from written documents."""
-    folder = output_path(spark, "scan_issue_documents", "documents")
-    issues = migration.export_issue_documents(
-        _raw(spark, root), migration.MigrationOutputs(output_path(spark, "scan_issue_documents", "run")))
-    write_documents(issues, folder)
-    scanned, rejected = scan_documents(spark, folder)
-    rejected.write.mode("overwrite").parquet(output_path(spark, "scan_issue_documents", "rejected"))
+    out = _migration_outputs(spark, root, "scan_issue_documents")
+    migration.export_issue_documents(_raw(spark, root), out)
+    scanned, rejected = scan_documents(spark, out.documents)
+    rejected.write.mode("overwrite").parquet(output_path(spark, root, "scan_issue_documents", "rejected"))
     return scanned
 
 
@@ -241,7 +237,7 @@ def build_import_outbox(spark: SparkSession, root: str, repository: str = DEFAUL
                         first: int | None = None, last: int | None = None) -> DataFrame:
     """Documents written by the conversion, reshaped into queued import requests."""
     check_repository(repository)
-    out = migration.MigrationOutputs(output_path(spark, "build_import_outbox", "run"))
+    out = _migration_outputs(spark, root, "build_import_outbox", repository, first, last)
     migration.export_issue_documents(_raw(spark, root), out)
     return migration.build_import_outbox(spark, out.documents, load(spark, root, "login_map"),
                                          out.outbox, repository, first, last)
@@ -249,9 +245,9 @@ def build_import_outbox(spark: SparkSession, root: str, repository: str = DEFAUL
 
 def write_import_outbox(spark: SparkSession, root: str, repository: str = DEFAULT.repository) -> DataFrame:
     payloads = build_import_payloads(map_assignees(_issues(spark, root), load(spark, root, "login_map")))
-    path = output_path(spark, "write_import_outbox", "outbox")
+    path = output_path(spark, root, "write_import_outbox", "outbox", repository)
     write_ordered(import_outbox(payloads, repository), "seq", path)
-    return spark.read.parquet(path)
+    return read_ordered(spark, "seq", path)
 
 
 def resume_import_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -269,15 +265,23 @@ def violation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshot of the new tracker.
 
+def _items(spark: SparkSession, root: str, job: str, kinds: tuple[str, ...]) -> DataFrame:
+    """Items of the listing feeds; feeds that failed, whose items are absent, are written
+    to the job's ``failed_feeds``."""
+    items, failures = flatten(load(spark, root, "tracker_pages"), kinds)
+    failures.write.mode("overwrite").parquet(output_path(spark, root, job, "failed_feeds"))
+    return items
+
+
 def flatten_listing_pages(spark: SparkSession, root: str) -> DataFrame:
     items, failures = flatten(load(spark, root, "tracker_pages"))
-    failures.write.mode("overwrite").parquet(output_path(spark, "flatten_listing_pages", "failed_feeds"))
+    failures.write.mode("overwrite").parquet(output_path(spark, root, "flatten_listing_pages", "failed_feeds"))
     return items
 
 
 def keep_issues(spark: SparkSession, root: str) -> DataFrame:
     """Issue items of both listings, pull requests dropped; unnumbered items reported."""
-    items, _ = flatten(load(spark, root, "tracker_pages"), ("issues", "open_issues"))
+    items = _items(spark, root, "keep_issues", ("issues", "open_issues"))
     kept = []
     unnumbered = []
     for kind in ("issues", "open_issues"):
@@ -285,23 +289,23 @@ def keep_issues(spark: SparkSession, root: str) -> DataFrame:
         kept.append(k)
         unnumbered.append(u)
     unnumbered[0].unionByName(unnumbered[1]).write.mode("overwrite").parquet(
-        output_path(spark, "keep_issues", "unnumbered"))
+        output_path(spark, root, "keep_issues", "unnumbered"))
     return kept[0].unionByName(kept[1])
 
 
 def prune_issue_fields(spark: SparkSession, root: str) -> DataFrame:
-    items, _ = flatten(load(spark, root, "tracker_pages"), ("issues",))
+    items = _items(spark, root, "prune_issue_fields", ("issues",))
     issues, _ = keep(items, "issues")
     return prune_issues(issues).select("page", "pos", "number", "item")
 
 
 def prune_comment_fields(spark: SparkSession, root: str) -> DataFrame:
-    items, _ = flatten(load(spark, root, "tracker_pages"), ("comments",))
+    items = _items(spark, root, "prune_comment_fields", ("comments",))
     return prune_comments(items).select("parent", "page", "pos", "item")
 
 
 def collect_comment_threads(spark: SparkSession, root: str) -> DataFrame:
-    items, _ = flatten(load(spark, root, "tracker_pages"), ("comments",))
+    items = _items(spark, root, "collect_comment_threads", ("comments",))
     return threads_of(prune_comments(items))
 
 
@@ -311,7 +315,7 @@ def join_issue_comments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_issues(spark: SparkSession, root: str) -> DataFrame:
-    out = snapshot.SnapshotOutputs(output_path(spark, "snapshot_issues", "run"))
+    out = snapshot.SnapshotOutputs(output_path(spark, root, "snapshot_issues", "run"))
     return snapshot.run_snapshot(load(spark, root, "tracker_pages"), out)
 
 
@@ -332,12 +336,12 @@ def _labelled(spark: SparkSession, root: str, job: str | None = None) -> DataFra
     bugs = labels.labelling_bugs(_raw(spark, root)).select(*labels.LABELLED_COLUMNS)
     if job is None:
         return bugs
-    return write_table(bugs, output_path(spark, job, "labelled"))
+    return write_table(bugs, output_path(spark, root, job, "labelled"))
 
 
 def confirmed_bug_ids(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
     ids, violations = labels.confirmed_bug_ids(_labelled(spark, root, "confirmed_bug_ids"), status)
-    violations.write.mode("overwrite").parquet(output_path(spark, "confirmed_bug_ids", "violations"))
+    violations.write.mode("overwrite").parquet(output_path(spark, root, "confirmed_bug_ids", "violations", status))
     return ids
 
 
@@ -348,14 +352,14 @@ def collect_ids_by_status(spark: SparkSession, root: str, statuses=("CONFIRMED",
 def resolve_target_ids(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
     ids, _ = labels.confirmed_bug_ids(_labelled(spark, root, "resolve_target_ids"), status)
     resolved, rejects = resolve(ids, load(spark, root, "short_links"))
-    rejects.write.mode("overwrite").parquet(output_path(spark, "resolve_target_ids", "rejects"))
+    rejects.write.mode("overwrite").parquet(output_path(spark, root, "resolve_target_ids", "rejects", status))
     return resolved
 
 
 def intersect_open_issues(spark: SparkSession, root: str) -> DataFrame:
     ids, _ = labels.confirmed_bug_ids(_labelled(spark, root))
     resolved, _ = resolve(ids, load(spark, root, "short_links"))
-    return intersect(resolved, labels.open_issue_numbers(load(spark, root, "tracker_pages"), strict=False))
+    return intersect(resolved, labels.open_issue_numbers(load(spark, root, "tracker_pages")))
 
 
 def open_target_issues(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
@@ -369,18 +373,18 @@ def plan_label_backfill(spark: SparkSession, root: str, status: str = "CONFIRMED
     requests, rejects = labels.plan_label_backfill(
         _labelled(spark, root, "plan_label_backfill"), load(spark, root, "short_links"),
         load(spark, root, "tracker_pages"), status, label, repository)
-    rejects.write.mode("overwrite").parquet(output_path(spark, "plan_label_backfill", "rejects"))
-    path = output_path(spark, "plan_label_backfill", "outbox")
+    rejects.write.mode("overwrite").parquet(output_path(spark, root, "plan_label_backfill", "rejects", status, label, repository))
+    path = output_path(spark, root, "plan_label_backfill", "outbox", status, label, repository)
     write_ordered(requests, "number", path)
-    return spark.read.parquet(path)
+    return read_ordered(spark, "number", path)
 
 
 def write_label_outbox(spark: SparkSession, root: str, label: str = DEFAULT.label,
                        repository: str = DEFAULT.repository) -> DataFrame:
     numbers = open_target_issues(spark, root)
-    path = output_path(spark, "write_label_outbox", "outbox")
+    path = output_path(spark, root, "write_label_outbox", "outbox", label, repository)
     write_ordered(label_outbox(numbers, label, repository).drop("label"), "number", path)
-    return spark.read.parquet(path)
+    return read_ordered(spark, "number", path)
 
 
 def resume_label_outbox(spark: SparkSession, root: str) -> DataFrame:
@@ -392,11 +396,12 @@ def resume_label_outbox(spark: SparkSession, root: str) -> DataFrame:
 def issue_state_drift(spark: SparkSession, root: str) -> DataFrame:
     """Migrated state against the new tracker's current state, per translated bug."""
     bugs = accepted(_converted(spark, root))
-    candidates = bugs.select(F.col("file_id").alias("bug_id"), F.col("bug_status").alias("status"),
-                             F.col("state").alias("migrated_state"))
+    candidates = write_table(bugs.select(F.col("file_id").alias("bug_id"), F.col("bug_status").alias("status"),
+                                         F.col("state").alias("migrated_state")),
+                             output_path(spark, root, "issue_state_drift", "candidates"))
     resolved, _ = resolve(candidates, load(spark, root, "short_links"))
     translated = resolved.join(candidates.select("bug_id", "migrated_state"), "bug_id")
-    items, _ = flatten(load(spark, root, "tracker_pages"), ("issues",))
+    items = _items(spark, root, "issue_state_drift", ("issues",))
     listed, _ = keep(items, "issues")
     return reports.issue_state_drift(translated, latest_per_number(listed))
 
@@ -415,17 +420,14 @@ def import_number_forecast(spark: SparkSession, root: str, settings: Settings =
         F.col("parent").alias("bug_id"))
     return reports.import_number_forecast(
         sent, load(spark, root, "short_links"),
-        output_path(spark, "import_number_forecast", "ordered_ids"), settings)
+        output_path(spark, root, "import_number_forecast", "ordered_ids"), settings)
 
 
 def login_case_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Logins in the exports that miss the login map only by case or spaces."""
-    bugs = _parsed(spark, root)
-    used = (bugs.select(F.col("reporter").alias("login"))
-            .unionByName(bugs.select(F.col("assigned_to").alias("login")))
-            .unionByName(bugs.select(F.explode("cc").alias("login")))
-            .unionByName(bugs.select(F.explode("long_desc.who").alias("login")))
-            .unionByName(bugs.select(F.explode("attachment.attacher").alias("login"))))
+    some = lambda logins: F.coalesce(F.col(logins), F.array().cast("array<string>"))
+    used = _parsed(spark, root).select(F.explode(F.concat(
+        F.array("reporter", "assigned_to"), some("cc"), some("long_desc.who"), some("attachment.attacher"))).alias("login"))
     return reports.login_case_collisions(used, load(spark, root, "login_map"))
 
 
@@ -433,7 +435,7 @@ def bug_links_graph(spark: SparkSession, root: str, settings: Settings = DEFAULT
     """Blocks, depends-on, see-also and duplicate links of the bugs to be imported,
     keyed by their future issue numbers; links to bugs that will not exist are dangling."""
     bugs = accepted(_converted(spark, root, settings))
-    return reports.bug_links_graph(bugs, output_path(spark, "bug_links_graph", "ordered_bugs"), settings)
+    return reports.bug_links_graph(bugs, output_path(spark, root, "bug_links_graph", "ordered_bugs"), settings)
 
 
 def attachment_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -444,8 +446,8 @@ def attachment_inventory(spark: SparkSession, root: str) -> DataFrame:
 def import_gap_ranges(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Runs of sent imports whose recorded number is shifted from the forecast one."""
     forecast = write_table(import_number_forecast(spark, root, settings),
-                           output_path(spark, "import_gap_ranges", "forecast"))
-    return reports.import_gap_ranges(forecast, output_path(spark, "import_gap_ranges", "runs"))
+                           output_path(spark, root, "import_gap_ranges", "forecast"))
+    return reports.import_gap_ranges(forecast, output_path(spark, root, "import_gap_ranges", "runs"))
 
 
 def label_coverage(spark: SparkSession, root: str, status: str = "CONFIRMED",
@@ -454,6 +456,6 @@ def label_coverage(spark: SparkSession, root: str, status: str = "CONFIRMED",
     ids, _ = labels.confirmed_bug_ids(_labelled(spark, root), status)
     translated, _ = resolve(ids, load(spark, root, "short_links"), settings.redirects)
     pages = load(spark, root, "tracker_pages")
-    items, _ = flatten(pages, ("issues",))
+    items = _items(spark, root, "label_coverage", ("issues",))
     listed, _ = keep(items, "issues")
     return reports.label_coverage(translated, pages, latest_per_number(listed), settings.label)

@@ -193,16 +193,26 @@ def _fails(flag: Column) -> Column:
     return ~F.coalesce(flag, F.lit(False))
 
 
-def envelope_ok(xml: Column) -> Column:
-    """The export's root is ``bugzilla`` with exactly the expected attributes and one bug."""
-    root = (r"(?s)^\x{FEFF}?\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*"
-            r"(?:<!DOCTYPE[^>\[]*(?:\[.*?\])?\s*>\s*)?(?:<!--.*?-->\s*)*<bugzilla[\s/>]")
-    attrs = F.regexp_extract(xml, r"(?s)<bugzilla(\s[^>]*)?>", 1)
+# One attribute with its quoted value, which may hold any other character.
+_ATTRIBUTE = r"""[A-Za-z_:][-A-Za-z0-9_.:]*+\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+_ROOT = (r"(?s)^\x{FEFF}?\s*+(?:<!DOCTYPE[^>\[]*+(?:\[.*?\])?\s*+>\s*+)?"
+         rf"<bugzilla((?:\s++{_ATTRIBUTE})*+)\s*+>")
+
+
+def envelope_ok(xml: Column, parsed: Column) -> Column:
+    """The export's root is ``bugzilla`` with exactly the expected attributes and one bug.
+
+    Comments, CDATA sections and processing instructions are not markup and do not count.
+    That nothing stands beside the bug or after the root is checked for documents that
+    parsed; one that was cut short has no end to check.
+    """
+    markup = F.regexp_replace(xml, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
     names = F.regexp_extract_all(
-        attrs, F.lit(r"""([A-Za-z_:][-A-Za-z0-9_.:]*)\s*=\s*(?:"[^"]*"|'[^']*')"""), 1)
+        F.regexp_extract(markup, _ROOT, 1), F.lit(r"""([A-Za-z_:][-A-Za-z0-9_.:]*+)\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""), 1)
     expected = F.array(*[F.lit(a) for a in sorted(ENVELOPE_ATTRIBUTES)])
-    return (xml.rlike(root) & (F.array_sort(names) == expected)
-            & (F.regexp_count(xml, F.lit(r"<bug[\s/>]")) == 1))
+    alone = markup.rlike(_ROOT + r"\s*+<bug[\s/>]") & markup.rlike(r"(?:</bug\s*+>|/>)\s*+</bugzilla\s*+>\s*+\z")
+    return (markup.rlike(_ROOT) & (F.array_sort(names) == expected)
+            & (F.regexp_count(markup, F.lit(r"<bug[\s/>]")) == 1) & (alone | ~parsed))
 
 
 def rule_failures(settings: Settings = DEFAULT) -> dict[str, Column]:
@@ -221,7 +231,7 @@ def rule_failures(settings: Settings = DEFAULT) -> dict[str, Column]:
     return {
         "file_name": file_id.isNull(),
         "well_formed": ~parsed,
-        "envelope": _fails(envelope_ok(F.col("xml"))),
+        "envelope": _fails(envelope_ok(F.col("xml"), parsed)),
         "id_match": parsed & file_id.isNotNull()
         & F.col("bug_id").eqNullSafe(file_id.cast("string")).__invert__(),
         "status": parsed & _fails(F.col("status_ok")),

@@ -15,11 +15,10 @@ BROADCAST_BYTE_LIMIT = 64 << 20
 def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
                    byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
     """True when ``small`` has at most ``limit`` rows whose strings total at most
-    ``byte_limit`` bytes; reads at most ``limit + 1`` rows."""
+    ``byte_limit`` bytes; counted where the rows are."""
     strings = [f.name for f in small.schema.fields if isinstance(f.dataType, StringType)]
     size = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in strings), F.lit(0))
-    rows, byte_count = (small.limit(limit + 1)
-                        .agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first())
+    rows, byte_count = small.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     return rows <= limit and byte_count <= byte_limit
 
 
@@ -28,18 +27,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on: str, how: str = "left",
     """Join ``big`` to a lookup table on one key column, broadcasting the table only
     when its size is proven small.
 
-    Above the bound the join is left to the planner (a shuffle join, with adaptive
-    execution splitting skewed keys), so a growing lookup table degrades gracefully
-    instead of exhausting executor memory. In a left join, rows of ``big`` whose key is
-    null cannot match; they skip the shuffle (where every null key would meet in one
-    task) and come back with null lookup columns.
+    Above the bound the join is left to the planner: a shuffle join, in which adaptive
+    execution splits skewed keys, null ones included. ``big`` is read once either way.
     """
-    if fits_broadcast(small, limit):
-        return big.join(F.broadcast(small), on, how)
-    if how != "left":
-        return big.join(small, on, how)
-    key = F.col(on)
-    matched = big.where(key.isNotNull()).join(small, on, "left")
-    extra = [F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema.fields if f.name != on]
-    unmatched = big.where(key.isNull()).select("*", *extra)
-    return matched.unionByName(unmatched)
+    return big.join(F.broadcast(small) if fits_broadcast(small, limit) else small, on, how)

@@ -9,7 +9,8 @@ the login map is provably small) and the range sort of the outbox.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tracklift.operators.bugs import convert_bugs
 from tracklift.operators.issues import ISSUE_COLUMNS, assemble_issues, build_import_payloads, map_assignees
 from tracklift.plans.workspace import write_table
 from tracklift.sinks.documents import scan_issue_documents, write_issue_documents
-from tracklift.sinks.outbox import import_outbox, write_ordered
+from tracklift.sinks.outbox import import_outbox, read_ordered, write_ordered
 from tracklift.sources.exports import flatten_bug, parse_xml, split_missing_bugs
 
 
@@ -64,9 +65,11 @@ def accepted_issues(stage: DataFrame) -> DataFrame:
 
 @dataclass
 class MigrationOutputs:
-    """Folders a migration run writes; each is overwritten by a rerun."""
+    """Folders a migration run writes. A rerun overwrites the tables; documents go to a
+    folder of their own for each run, so none of an earlier run is ever read with them."""
 
     root: str
+    run: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     @property
     def stage(self) -> str:
@@ -86,7 +89,7 @@ class MigrationOutputs:
 
     @property
     def documents(self) -> str:
-        return f"{self.root}/documents"
+        return f"{self.root}/documents/{self.run}"
 
     @property
     def outbox(self) -> str:
@@ -141,4 +144,4 @@ def build_import_outbox(spark: SparkSession, documents: str, login_map: DataFram
     ranged = filter_id_range(issues.withColumnRenamed("id", "file_id"), first, last)
     payloads = build_import_payloads(map_assignees(ranged.withColumnRenamed("file_id", "bug_id"), login_map))
     write_ordered(import_outbox(payloads, repository), "seq", outbox)
-    return spark.read.parquet(outbox)
+    return read_ordered(spark, "seq", outbox)

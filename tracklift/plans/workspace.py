@@ -12,6 +12,7 @@ Outputs go under one shared root so every executor can reach them:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,18 @@ def output_root(spark: SparkSession) -> str:
         spark.sparkContext.getCheckpointDir().rstrip("/") + "/../tracklift")
 
 
-def output_path(spark: SparkSession, job: str, name: str) -> str:
-    """``<root>/<job>/<name>``: one folder per output of a job, overwritten by reruns."""
-    return f"{output_root(spark)}/{job}/{name}"
+def output_path(spark: SparkSession, root: str, job: str, name: str, *parameters: object) -> str:
+    """The folder of one output of a job, overwritten by reruns on the same input.
+
+    It is keyed by the landed folder ``root`` and the job's ``parameters``, so results for
+    other inputs or parameters stay readable.
+    """
+    key = hashlib.sha1(repr((root.rstrip("/"), *parameters)).encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{key}/{name}"
+
+
+# Inputs with this many splits or more are large enough to stay where they are.
+FEW_SPLITS = 64
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -67,18 +77,18 @@ def spread(df: DataFrame) -> DataFrame:
     A landed table written as one small file scans as a single task, which would parse
     every document on one core. A table with fewer splits than the cluster has cores
     is moved once by a round-robin shuffle, which pays off because parsing and
-    rendering cost far more per byte than moving; a table with at least as many splits
-    as cores (any large input) is left as it is and adds no shuffle.
+    rendering cost far more per byte than moving. A table with ``FEW_SPLITS`` splits or
+    more is never moved, however many cores there are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= min(cores, FEW_SPLITS):
         return df
     return df.repartition(cores * 2)
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A landed table ``<root>/<name>.parquet``, spread over the cores when it is small."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    """A landed table ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
