@@ -24,13 +24,16 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 @dataclass(frozen=True)
 class QualityRules:
-    """A text is rejected when it breaks any of these."""
+    """A text is rejected when it breaks any of these.
+
+    The limits leave room for a passage or line that a good text quotes twice.
+    """
 
     min_words: int = 20
     max_repeated_word_share: float = 0.30           # words inside repeated 8-word windows
     # n-gram length in words -> largest share of characters inside repeated n-grams
-    max_repeated_chars: dict[int, float] = field(default_factory=lambda: {5: 0.15, 8: 0.12, 10: 0.10})
-    max_repeated_line_chars: float = 0.20
+    max_repeated_chars: dict[int, float] = field(default_factory=lambda: {5: 0.35, 8: 0.30, 10: 0.30})
+    max_repeated_line_chars: float = 0.30
     max_symbols_per_word: float = 0.10              # of # * $ % & | < >
 
 
