@@ -216,3 +216,38 @@ def test_collect_ids_by_status_against_brute_force(spark):
         expected[status] = (ids, len(ids))
     assert got == expected
     assert max(expected["CONFIRMED"][0]) > ID_BUCKET
+
+
+def test_ledger_and_live_comparison(spark, data_dir):
+    from tracklift import jobs
+
+    root = f"{data_dir}/sf0.01"
+    ledger = {r.bug_id: r for r in jobs.migration_ledger(spark, root).collect()}
+    compared = {r.bug_id: r for r in jobs.migrated_vs_live(spark, root).collect()}
+    assert len(ledger) == jobs.scan_bug_exports(spark, root).select("file_id").dropna().distinct().count()
+    assert {i for i, r in ledger.items() if r.stage not in ("missing", "rejected")} == set(compared)
+    for i, r in compared.items():
+        assert (r.title_same is None) == (not r.found)
+        if ledger[i].stage in ("lost", "live"):
+            assert (r.found, r.number) == (ledger[i].stage == "live", ledger[i].number)
+    same = [r for r in compared.values() if r.title_same and r.body_same and r.comments_same and r.state_same]
+    assert len(same) > len(compared) / 4
+
+
+def test_live_fields_compare_exactly(spark):
+    import json
+
+    from tracklift.config import DEFAULT
+    from tracklift.plans.reports import migrated_vs_live
+
+    go, old, new = DEFAULT.redirects.short, DEFAULT.redirects.archive, DEFAULT.redirects.target
+    payloads = spark.createDataFrame(
+        [(i, ("T", "b\n", False), [("c",)]) for i in (1, 2, 3)],
+        "bug_id long, issue struct<title:string,body:string,closed:boolean>, comments array<struct<body:string>>")
+    links = spark.createDataFrame([x for i in (1, 2) for x in ((f"{go}{i}", 301, f"{old}{i}"), (f"{old}{i}", 302, f"{new}{i + 10}"))],
+                                  "url string, status_code int, location string")
+    live = spark.createDataFrame(
+        [(f"{new}11", 200, json.dumps({"title": "t", "body": "b\n", "comments": 1, "state": "closed"}), None), (f"{new}12", 200, "[]", None)],
+        "url string, status_code int, body string, fetched_at timestamp")
+    rows = sorted(map(tuple, migrated_vs_live(payloads, links, live).collect()))
+    assert rows == [(1, 11, True, False, True, True, False), (2, 12, False, None, None, None, None), (3, None, False, None, None, None, None)]

@@ -26,7 +26,7 @@ from tracklift.plans import labels, migration, reports, snapshot
 from tracklift.plans.workspace import load, output_path, spread, write_table
 from tracklift.sinks.documents import read_document_files, scan_issue_documents as scan_documents
 from tracklift.sinks.outbox import import_outbox, label_outbox, pending_requests, read_ordered, write_ordered
-from tracklift.sources.exports import PARSED_COLUMNS, parse_bug_xml as parse, scan_bug_exports as scan
+from tracklift.sources.exports import PARSED_COLUMNS, is_missing, parse_bug_xml as parse, scan_bug_exports as scan
 from tracklift.sources.exports import split_missing_bugs as split_missing
 from tracklift.sources.pages import flatten_listing_pages as flatten, keep_issues as keep, latest_per_number
 
@@ -459,3 +459,21 @@ def label_coverage(spark: SparkSession, root: str, status: str = "CONFIRMED",
     items = _items(spark, root, "label_coverage", ("issues",))
     listed, _ = keep(items, "issues")
     return reports.label_coverage(translated, pages, latest_per_number(listed), settings.label)
+
+
+def migrated_vs_live(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Whether the import of each accepted bug landed what it sent."""
+    payloads = write_table(build_import_payloads(_issues(spark, root, settings).dropDuplicates(["bug_id"])
+                                                 .withColumn("target_login", F.lit(None).cast("string"))),
+                           output_path(spark, root, "migrated_vs_live", "payloads"))
+    return reports.migrated_vs_live(payloads, load(spark, root, "short_links"), load(spark, root, "live_issues"), settings)
+
+
+def migration_ledger(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The stage that every old bug has reached, from its export file to a live issue."""
+    raw = _raw(spark, root)
+    passed = write_table(accepted(_converted(spark, root, settings)).select(F.col("file_id").alias("bug_id")),
+                         output_path(spark, root, "migration_ledger", "accepted"))
+    return reports.migration_ledger(raw.select("file_id", is_missing(F.col("xml")).alias("missing")), passed,
+                                    load(spark, root, "tracker_pages"), load(spark, root, "short_links"),
+                                    load(spark, root, "live_issues"), settings)
