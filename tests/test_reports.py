@@ -251,3 +251,14 @@ def test_live_fields_compare_exactly(spark):
         "url string, status_code int, body string, fetched_at timestamp")
     rows = sorted(map(tuple, migrated_vs_live(payloads, links, live).collect()))
     assert rows == [(1, 11, True, False, True, True, False), (2, 12, False, None, None, None, None), (3, None, False, None, None, None, None)]
+
+
+def test_duplicate_chains_of_any_length(spark, scratch_dir):
+    from tracklift.plans.reports import duplicate_roots
+
+    chain = {i: i + 1 for i in range(100, 140)}                   # ends at 140
+    dup = chain | {1: 2, 2: 3, 3: 1, 4: 1, 5: 5, 6: 999, 7: 6, 8: 140, 140: None, 9: None}
+    bugs = spark.createDataFrame([*dup.items(), (8, 140)], "bug_id long, dup_id long")
+    rows = {r.bug_id: tuple(r)[2:] for r in duplicate_roots(bugs, scratch_dir).collect()}
+    assert rows == {i: ("root", 140, 140 - i) for i in chain} | {i: ("cycle", None, None) for i in (1, 2, 3, 4, 5)} | {
+        6: ("missing", 999, 1), 7: ("missing", 999, 2), 8: ("root", 140, 1)}

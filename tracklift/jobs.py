@@ -477,3 +477,10 @@ def migration_ledger(spark: SparkSession, root: str, settings: Settings = DEFAUL
     return reports.migration_ledger(raw.select("file_id", is_missing(F.col("xml")).alias("missing")), passed,
                                     load(spark, root, "tracker_pages"), load(spark, root, "short_links"),
                                     load(spark, root, "live_issues"), settings)
+
+
+def duplicate_roots(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The bug that stays at the end of each duplicate's chain."""
+    target = F.when(F.col("resolution") == "DUPLICATE", F.col("dup_id").try_cast("bigint"))
+    bugs = accepted(_converted(spark, root, settings)).select(F.col("file_id").alias("bug_id"), target.alias("dup_id"))
+    return reports.duplicate_roots(bugs, output_path(spark, root, "duplicate_roots", "rounds"))
