@@ -22,13 +22,13 @@ from tracklift.operators.listings import (
     prune_comment_fields as prune_comments, prune_issue_fields as prune_issues, response_log,
 )
 from tracklift.operators.reconcile import intersect_open_issues as intersect, resolve_target_ids as resolve
-from tracklift.plans import labels, migration, reports, snapshot
+from tracklift.plans import crawl, labels, migration, reports, retarget, snapshot
 from tracklift.plans.workspace import load, output_path, spread, write_table
 from tracklift.sinks.documents import read_document_files, scan_issue_documents as scan_documents
 from tracklift.sinks.outbox import import_outbox, label_outbox, pending_requests, read_ordered, write_ordered
 from tracklift.sources.exports import PARSED_COLUMNS, is_missing, parse_bug_xml as parse, scan_bug_exports as scan
 from tracklift.sources.exports import split_missing_bugs as split_missing
-from tracklift.sources.pages import flatten_listing_pages as flatten, keep_issues as keep, latest_per_number
+from tracklift.sources.pages import flatten_listing_pages as flatten, judge_pages, keep_issues as keep, latest_per_number
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -83,6 +83,13 @@ def validate_bugs(spark: SparkSession, root: str, rule_set: str = "migration") -
     return bugs.select("file_id", "file_name", F.explode("violations").alias("rule"))
 
 
+def resume_export_crawl(spark: SparkSession, root: str, first: int = 1, last: int | None = None) -> DataFrame:
+    """Ranges of bug ids whose export still has to be fetched, to restart a stopped crawl."""
+    crawled = write_table(crawl.crawled_ids(scan(spread(load(spark, root, "bug_exports")), keep=("status_code",))),
+                          output_path(spark, root, "resume_export_crawl", "crawled"))
+    return crawl.unfinished_ranges(crawled, output_path(spark, root, "resume_export_crawl", "ordered", first, last), first, last)
+
+
 def filter_id_range(spark: SparkSession, root: str, first: int | None = None,
                     last: int | None = None) -> DataFrame:
     """Exports whose numeric id lies in an inclusive range (unbounded by default)."""
@@ -319,6 +326,19 @@ def snapshot_issues(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.run_snapshot(load(spark, root, "tracker_pages"), out)
 
 
+def retarget_bug_links(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """New texts for issues and comments that link to old bugs, with links to the bugs' issues.
+
+    Feeds that failed, whose texts are not covered, are written to ``failed_feeds``.
+    """
+    path = lambda name: output_path(spark, root, "retarget_bug_links", name)
+    judged = write_table(judge_pages(load(spark, root, "tracker_pages"), snapshot.SNAPSHOT_KINDS), path("judged_pages"))
+    parts = snapshot.parts_of_judged(judged)
+    parts.feed_failures.write.mode("overwrite").parquet(path("failed_feeds"))
+    texts = write_table(retarget.linked_texts(parts, settings), path("linked_texts"))
+    return retarget.retarget_bug_links(texts, load(spark, root, "short_links"), settings)
+
+
 def comment_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.comment_count_mismatches(snapshot.snapshot_parts(load(spark, root, "tracker_pages")))
 
