@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracklift import jobs
+from tracklift.config import DEFAULT
 from tracklift.plans.workspace import load, output_path
 
 
@@ -17,7 +18,7 @@ def root(request, data_dir):
 def test_accepted_plus_rejected_is_everything(spark, root):
     total = load(spark, root, "bug_exports").count()
     payloads = jobs.migrate_issues(spark, root).count()
-    rejects = spark.read.parquet(output_path(spark, root, "migrate_issues", "run", None, None, "lathe/lathe") + "/rejects")
+    rejects = spark.read.parquet(output_path(spark, root, "migrate_issues", "run", None, None, "lathe/lathe", DEFAULT) + "/rejects")
     assert payloads + rejects.select("file_name").distinct().count() == total
     assert payloads > 0
 

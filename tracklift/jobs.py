@@ -210,18 +210,21 @@ def _migration_outputs(spark: SparkSession, root: str, job: str, *parameters: ob
     return migration.MigrationOutputs(output_path(spark, root, job, "run", *parameters))
 
 
-def export_issue_documents(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Convert every export, writing rejects, violations and one document per bug."""
+def export_issue_documents(spark: SparkSession, root: str, settings: Settings = DEFAULT, strict: bool = False) -> DataFrame:
+    """Convert every export, writing rejects, violations and one document per bug.
+
+    With ``strict`` the first file that breaks a rule ends the run.
+    """
     return migration.export_issue_documents(
-        _raw(spark, root), _migration_outputs(spark, root, "export_issue_documents"), settings)
+        _raw(spark, root), _migration_outputs(spark, root, "export_issue_documents", settings), settings, strict)
 
 
 def migrate_issues(spark: SparkSession, root: str, first: int | None = None, last: int | None = None,
-                   repository: str = DEFAULT.repository, settings: Settings = DEFAULT) -> DataFrame:
-    """The whole migration; returns the payloads of accepted bugs."""
-    out = _migration_outputs(spark, root, "migrate_issues", first, last, repository)
+                   repository: str = DEFAULT.repository, settings: Settings = DEFAULT, strict: bool = False) -> DataFrame:
+    """The whole migration; returns the payloads of accepted bugs. ``strict`` as in the export."""
+    out = _migration_outputs(spark, root, "migrate_issues", first, last, repository, settings)
     return migration.migrate_issues(_raw(spark, root), load(spark, root, "login_map"), out, settings,
-                                    first=first, last=last, repository=repository)
+                                    first=first, last=last, repository=repository, strict=strict)
 
 
 def write_issue_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -369,10 +372,10 @@ def collect_ids_by_status(spark: SparkSession, root: str, statuses=("CONFIRMED",
     return labels.collect_ids_by_status(_labelled(spark, root), statuses)
 
 
-def resolve_target_ids(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
+def resolve_target_ids(spark: SparkSession, root: str, status: str = "CONFIRMED", settings: Settings = DEFAULT) -> DataFrame:
     ids, _ = labels.confirmed_bug_ids(_labelled(spark, root, "resolve_target_ids"), status)
-    resolved, rejects = resolve(ids, load(spark, root, "short_links"))
-    rejects.write.mode("overwrite").parquet(output_path(spark, root, "resolve_target_ids", "rejects", status))
+    resolved, rejects = resolve(ids, load(spark, root, "short_links"), settings.redirects)
+    rejects.write.mode("overwrite").parquet(output_path(spark, root, "resolve_target_ids", "rejects", status, settings))
     return resolved
 
 
@@ -382,9 +385,9 @@ def intersect_open_issues(spark: SparkSession, root: str) -> DataFrame:
     return intersect(resolved, labels.open_issue_numbers(load(spark, root, "tracker_pages")))
 
 
-def open_target_issues(spark: SparkSession, root: str, status: str = "CONFIRMED") -> DataFrame:
+def open_target_issues(spark: SparkSession, root: str, status: str = "CONFIRMED", settings: Settings = DEFAULT) -> DataFrame:
     numbers, _, _ = labels.open_target_issues(
-        _labelled(spark, root), load(spark, root, "short_links"), load(spark, root, "tracker_pages"), status)
+        _labelled(spark, root), load(spark, root, "short_links"), load(spark, root, "tracker_pages"), status, settings)
     return numbers
 
 

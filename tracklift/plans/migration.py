@@ -63,6 +63,18 @@ def accepted_issues(stage: DataFrame) -> DataFrame:
     return stage.where(F.size("violations") == 0).select(*ISSUE_COLUMNS)
 
 
+def second_files(stage: DataFrame) -> DataFrame:
+    """(``file_id``, ``file_name``) of accepted files whose bug has another accepted file.
+
+    Names such as ``8.xml`` and ``008.xml`` hold the same bug. The shortest name counts,
+    then the first in order, so that no bug is imported twice.
+    """
+    name = F.struct(F.length("file_name").alias("length"), "file_name")
+    files = stage.where(F.size("violations") == 0).select(F.col("bug_id").alias("file_id"), name.alias("name"))
+    best = files.groupBy("file_id").agg(F.min("name").alias("best"), F.max("name").alias("last")).where("best != last")
+    return files.join(best, "file_id").where("name != best").select("file_id", "name.file_name")
+
+
 @dataclass
 class MigrationOutputs:
     """Folders a migration run writes. A rerun overwrites the tables; documents go to a
@@ -79,6 +91,10 @@ class MigrationOutputs:
     def missing(self) -> str:
         return f"{self.root}/rejected_missing"
 
+    @property
+    def second_files(self) -> str:
+        return f"{self.root}/second_files"
+
     @property
     def violations(self) -> str:
         return f"{self.root}/violations"
@@ -97,36 +113,41 @@ class MigrationOutputs:
 
 
 def export_issue_documents(raw: DataFrame, out: MigrationOutputs,
-                           settings: Settings = DEFAULT) -> DataFrame:
+                           settings: Settings = DEFAULT, strict: bool = False) -> DataFrame:
     """Convert every landed export; write rejects, violations and one document per bug.
 
-    The exports are read twice (the missing-bug split and the conversion); every other
+    With ``strict`` the run fails if a file breaks a rule, after listing the violations and
+    before writing any document. The exports are read twice (the missing-bug split and the conversion); every other
     output is read from those two stored tables. Returns the accepted issues, read back
     from the stage table.
     """
     _, missing = split_missing_bugs(raw)
     missing = write_table(missing, out.missing)
     stage = write_table(converted_stage(raw, settings), out.stage)
-    violations_of(stage).write.mode("overwrite").parquet(out.violations)
+    broken = write_table(violations_of(stage), out.violations).first()
+    if strict and broken:
+        raise ValueError(f"{broken['file_name']} breaks the rule {broken['rule']}; all violations are in {out.violations}")
+    repeated = write_table(second_files(stage), out.second_files)
     rejects = (stage.where(F.size("violations") > 0)
                .select(F.col("bug_id").alias("file_id"), "file_name", F.col("violations").alias("reasons"))
-               .unionByName(missing.select("file_id", "file_name", F.array(F.lit("missing")).alias("reasons"))))
+               .unionByName(missing.select("file_id", "file_name", F.array(F.lit("missing")).alias("reasons")))
+               .unionByName(repeated.select("file_id", "file_name", F.array(F.lit("second_file")).alias("reasons"))))
     rejects.write.mode("overwrite").parquet(out.rejects)
-    issues = accepted_issues(stage)
+    issues = accepted_issues(stage.join(repeated.select("file_name"), "file_name", "left_anti"))
     write_issue_documents(issues, out.documents, settings.document_shard_width)
     return issues
 
 
 def migrate_issues(raw: DataFrame, login_map: DataFrame, out: MigrationOutputs,
                    settings: Settings = DEFAULT, first: int | None = None, last: int | None = None,
-                   repository: str | None = None) -> DataFrame:
+                   repository: str | None = None, strict: bool = False) -> DataFrame:
     """The whole migration in one run; returns the payloads of the accepted bugs.
 
     Writes missing-bug rejects, violations, per-file rejects with reasons, one document
     per accepted bug and the import outbox in ascending bug id.
     """
     repository = check_repository(repository or settings.repository)
-    issues = export_issue_documents(filter_id_range(raw, first, last), out, settings)
+    issues = export_issue_documents(filter_id_range(raw, first, last), out, settings, strict)
     payloads = build_import_payloads(map_assignees(issues, login_map))
     write_ordered(import_outbox(payloads, repository), "seq", out.outbox)
     return payloads
