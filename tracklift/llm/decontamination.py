@@ -154,7 +154,7 @@ class Passages:
 
 def _indexes(benchmark: DataFrame, edit_share: float, item_col: str, text_col: str) -> Iterator[Broadcast]:
     """The benchmark's passages, in blocks of bounded size."""
-    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text is not null")
+    items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / BLOCK_BYTES))
     for block in range(n):

@@ -177,7 +177,7 @@ def train_language_models(docs: DataFrame, rows_per_language: int = 500, id_col:
         return None
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, rows_per_language / n))])
     picked = labelled.where(F.pmod("h", F.lit(1_000_003)) / F.lit(1_000_003.0) < share[F.col("lang")])
-    rows = sorted(picked.select("h", "lang", "text").collect())
+    rows = sorted(picked.select("h", "lang", "text").distinct().collect())
     fold = lambda r: (r["h"] >> 21) % 5 == 0
     texts: dict[str, list[str]] = {}
     for r in rows:

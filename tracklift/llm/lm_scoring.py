@@ -42,13 +42,17 @@ def _block_words(table: pa.Table) -> pa.Table:
 
 
 def fit_attention_model(docs: DataFrame, ranks_file: str, max_rows: int = 2000, text_col: str = "text") -> AttentionModel:
-    """Train on a sample of about ``max_rows`` texts, picked by a hash of the text."""
+    """Train on a sample of at most about ``max_rows`` texts, picked by a hash of the text.
+
+    Copies of a text share its hash, so each text counts once: a text that fills much of the
+    corpus cannot fill the sample.
+    """
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     share = min(1.0, max_rows / max(1, texts.count()))
     picked = texts.where(F.pmod(F.xxhash64(F.lit("attention"), "text"), F.lit(1_000_003)) < share * 1_000_003)
     with open(ranks_file, "rb") as f:
         ranks = f.read()
-    return AttentionModel.fit(ranks, [t.encode("utf-8", "replace").lower().split() for t in sorted(r["text"] for r in picked.collect())])
+    return AttentionModel.fit(ranks, [t.encode("utf-8", "replace").lower().split() for t in sorted(r["text"] for r in picked.distinct().collect())])
 
 
 def score_texts(docs: DataFrame, training: Column, model: AttentionModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

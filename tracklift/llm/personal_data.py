@@ -117,7 +117,7 @@ def _candidates(text: Column) -> Column:
 
 def train_contact_model(docs: DataFrame, max_rows: int = 20_000, precision: float = 0.99, trees: int = 10,
                         text_col: str = "text") -> ContactModel | None:
-    """Fit the trees on a sample of about ``max_rows`` rows, picked by a hash of the text.
+    """Fit the trees on a sample of at most about ``max_rows`` texts, picked by a hash.
 
     A candidate counts as personal if it is a valid match of a strict pattern. The
     threshold is the lowest score at which the held-out quarter of the sample reaches
@@ -127,7 +127,7 @@ def train_contact_model(docs: DataFrame, max_rows: int = 20_000, precision: floa
     n = texts.count()
     share = min(1.0, max_rows / max(1, n))
     part = F.pmod(F.xxhash64(F.lit("contact"), "text"), F.lit(1_000_003))
-    sample = texts.where(part < share * 1_000_003).withColumn("fold", F.pmod(F.hash("text"), F.lit(4)))
+    sample = texts.where(part < share * 1_000_003).distinct().withColumn("fold", F.pmod(F.hash("text"), F.lit(4)))
     strict = F.concat(*[pattern_spans(F.col("text"), k) for k in PATTERNS])
     found = (sample.withColumn("strict", F.transform(strict, lambda s: s["match"]))
              .withColumn("span", F.explode(_candidates(F.col("text")))))
