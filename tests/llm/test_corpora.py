@@ -118,6 +118,15 @@ def test_shards_match_the_mixture(spark):
     assert shard_documents(docs.limit(0), F.col("source"), [F.col("doc_id")]).isEmpty()
 
 
+def test_shards_share_out_sources_of_one_row(spark):
+    from tracklift.llm.sharding import shard_documents
+
+    rows = [(i, f"site{i}" if i % 3 == 0 else "hot") for i in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    single = Counter(r.shard for r in shard_documents(docs, F.col("source"), [F.col("doc_id")]).collect() if r.source != "hot")
+    assert all(abs(single[s] - 200) <= 60 for s in range(8))
+
+
 def test_pipeline(spark, data_dir):
     import corpus_pipeline
 

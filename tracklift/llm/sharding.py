@@ -1,9 +1,10 @@
 """Shards that each hold every source in proportion.
 
 Rows of a source are shuffled by a seeded hash and given their fractional rank, the share
-of the source that comes before them. Sorting all rows by that number interleaves the
-sources evenly, so any stretch of the order holds the same mixture; the order is cut into
-shards of equal row counts.
+of the source that comes before them. Each source shifts its ranks by a part of one row that
+its name decides, so the rows of many small sources spread out as well. Sorting all rows by
+that number interleaves the sources evenly, so any stretch of the order holds the same
+mixture; the order is cut into shards of equal row counts.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ def shard_documents(docs: DataFrame, source: Column, key: list[Column], shards:
     sizes = rows.groupBy("_source").agg(F.count("*").alias("_of")).withColumnRenamed("_source", "_name")
     total = sizes.agg(F.sum("_of").alias("_total"))
     ranked = with_running(rows, ["_source"], hash_bucket(F.col("_order")), [F.col("_order")], _rank=F.lit(1))
+    shift = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("shift"), F.col("_source")), 11) / F.lit(2.0 ** 53)
     ranked = ranked.join(sizes, F.col("_source").eqNullSafe(F.col("_name"))).withColumn(
-        "_place", (F.col("_rank") + 0.5) / F.col("_of"))
+        "_place", (F.col("_rank") + shift) / F.col("_of"))
     placed = with_running(ranked, [], F.floor(F.col("_place") * _BUCKETS), [F.col("_place"), F.col("_source"), F.col("_order")],
                           _at=F.lit(1))
     n = F.lit(int(total.first()[0] or 0))
