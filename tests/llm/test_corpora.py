@@ -100,6 +100,27 @@ def test_mix_meets_its_targets(spark):
     assert repeat_to_mix(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("slots", [16, 5000])
+def test_small_sources_meet_their_targets_at_any_slot_length(spark, slots):
+    from tracklift.llm.mixing import mix_documents, schedule, target_words
+
+    rows = [(i, "hot" if i % 2 else f"s{int((i / 4000) ** 3 * 60)}", 1 + i * 37 % 190) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    taken, target = Counter(), {}
+    for r in mix_documents(docs, F.col("source"), F.col("n"), [F.col("doc_id")], slots=slots).collect():
+        assert 0 <= r.taken <= 2 * r.size
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
+    sizes = docs.groupBy("source").agg(F.sum("n").alias("source_size"))
+    parts = defaultdict(list)
+    for r in schedule(target_words(sizes), slots).orderBy("slot").collect():
+        assert 0 <= r.slot < slots
+        parts[r.source].append((r.start, r.stop))
+    for source, p in parts.items():     # no gap and no overlap
+        assert [a for a, _ in p] == [0, *(b for _, b in p[:-1])] and p[-1][1] == taken[source]
+
+
 def test_shards_match_the_mixture(spark):
     from tracklift.llm.sharding import shard_documents
 

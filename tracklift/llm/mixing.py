@@ -1,10 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-Each source's documents are shuffled and laid end to end, and that line of words is cut
-into blocks of equal length. The mix is a sequence of slots. Slot ``i`` takes the point
-``frac(i * golden ratio)`` and maps it through the sources' cumulative shares, which
-spreads every source evenly over the whole sequence. The ``k``-th slot of a source holds
-its ``k``-th block, starting over when the source is used up.
+Each source's documents are shuffled and laid end to end. The mix takes a source's target
+number of words from that line, starting over when the source is used up. It is a sequence
+of slots. Slot ``i`` takes the point ``frac(i * golden ratio)`` and maps it through the
+sources' cumulative shares, which spreads every source evenly over the whole sequence. A
+source's slots share out its target in the order of the line, so the words it gives add up
+to its target however long the slots are.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tracklift.llm.ranks import hash_bucket, with_running
 WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = 0.6180339887498949
 _CELLS = 1024
-MAX_BLOCKS = 1 << 17
+SLOTS = 1 << 17
 
 
 def target_words(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: float = 2.0) -> DataFrame:
@@ -41,50 +42,32 @@ def target_words(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share:
             .drop("_weight", "_full", "_level"))
 
 
-def schedule(sources: DataFrame, blocks: int = MAX_BLOCKS, repeats: int = 2) -> tuple[DataFrame, DataFrame]:
-    """The slots of the mix, and the blocks with how often the mix takes each.
+def schedule(sources: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """The slots of the mix: ``slot``, ``source``, and the words from ``start`` to ``stop``.
 
-    Slots are (``slot``, ``source``, ``block``). Blocks are (``source``, ``block``, ``start``,
-    ``times``, ``taken_before``), where ``start`` is the block's first word on its source's
-    line and ``taken_before`` counts words taken from earlier blocks. There are about ``blocks`` slots at any
-    input size, so both tables are small and bounded.
+    Words are counted along the source's line, on and on when it starts over. The sequence
+    has ``slots`` slots at any input size. A source too small for any point to fall on it
+    shares a slot that its name decides.
     """
-    spark = sources.sparkSession
-    everything = Window.partitionBy()
-    length = F.greatest(F.lit(1.0), F.sum("target").over(everything) / blocks)
     up_to = Window.orderBy(F.col("source").asc_nulls_last())
-    cut = (sources.where("source_size > 0")
-           .withColumn("n_blocks", F.ceil(F.col("source_size") / length))
-           .withColumn("_need", F.col("target") * F.col("n_blocks") / F.col("source_size"))
-           .withColumn("_all", F.sum("_need").over(everything))
-           .withColumn("_high", F.sum("_need").over(up_to) / F.col("_all"))
-           .withColumn("_low", F.coalesce(F.lag("_high").over(up_to), F.lit(0.0)))
-           .withColumn("_last", F.lead("source_size").over(up_to).isNull())
-           .withColumn("_high", F.when(F.col("_last"), 1.0).otherwise(F.col("_high"))))
-    n_slots = int(round(cut.agg(F.max("_all")).first()[0] or 0))
-    cells = cut.select("source", "source_size", "n_blocks", "_low", "_high",
-                       F.explode(F.sequence(F.floor(F.col("_low") * _CELLS), F.floor(F.col("_high") * _CELLS))).alias("_cell"))
-    points = spark.range(n_slots).select(F.col("id").alias("slot"), (F.col("id") * _GOLDEN % 1).alias("_x"))
-    of_source = Window.partitionBy("source").orderBy("slot")
-    slots = (points.withColumn("_cell", F.floor(F.col("_x") * _CELLS)).join(cells, "_cell")
-             .where("_x >= _low and _x < _high")
-             .withColumn("_rank", F.row_number().over(of_source) - 1)
-             .where(F.col("_rank") < repeats * F.col("n_blocks"))
-             .withColumn("block", F.col("_rank") % F.col("n_blocks")))
-    times = slots.groupBy(F.col("source").alias("_name"), F.col("block").alias("_nr")).agg(F.count("*").alias("times"))
-    start = F.expr("(block * source_size) div n_blocks")
-    stop = F.expr("((block + 1) * source_size) div n_blocks")
-    taken = (cut.select("source", "source_size", "n_blocks", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"))
-             .join(times, F.col("source").eqNullSafe(F.col("_name")) & (F.col("block") == F.col("_nr")), "left")
-             .withColumn("times", F.coalesce("times", F.lit(0))).withColumn("start", start)
-             .withColumn("taken_before", F.sum((stop - F.col("start")) * F.col("times")).over(
-                 Window.partitionBy("source").orderBy("block")) - (stop - F.col("start")) * F.col("times"))
-             .select("source", "block", "start", "times", "taken_before"))
-    return slots.select("slot", "source", "block"), taken
+    cut = (sources.where("source_size > 0").withColumn("_words", F.round("target").cast("long")).where("_words > 0")
+           .withColumn("_all", F.sum("_words").over(Window.partitionBy()))
+           .withColumn("_high", F.sum("_words").over(up_to) / F.col("_all"))
+           .withColumn("_low", F.coalesce(F.lag("_high").over(up_to), F.lit(0.0))))
+    cells = cut.select("source", "_low", "_high", F.explode(F.sequence(
+        F.floor(F.col("_low") * _CELLS), F.floor(F.col("_high") * _CELLS))).alias("_cell"))
+    points = sources.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * _GOLDEN % 1).alias("_x"))
+    hit = (points.withColumn("_cell", F.floor(F.col("_x") * _CELLS)).join(cells, "_cell")
+           .where("_x >= _low and _x < _high").select(F.col("source").alias("_name"), "slot"))
+    of_source = Window.partitionBy("source")
+    return (cut.join(hit, F.col("source").eqNullSafe(F.col("_name")), "left")
+            .withColumn("slot", F.coalesce("slot", F.pmod(F.xxhash64("source"), F.lit(slots))))
+            .withColumns({"_rank": F.row_number().over(of_source.orderBy("slot")), "_of": F.count("*").over(of_source)})
+            .select("slot", "source", F.expr("((_rank - 1) * _words) div _of").alias("start"), F.expr("(_rank * _words) div _of").alias("stop")))
 
 
 def mix_documents(docs: DataFrame, source: Column, size: Column, key: list[Column], weights: tuple[int, ...] = (3, 1, 2),
-                  share: float = 1.5, blocks: int = MAX_BLOCKS, seed: int = 0) -> DataFrame:
+                  share: float = 1.5, slots: int = SLOTS, seed: int = 0) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes.
 
     ``size`` is the document's number of words; empty documents are never taken. No
@@ -96,25 +79,15 @@ def mix_documents(docs: DataFrame, source: Column, size: Column, key: list[Colum
             .drop("size", "source_size", "target", "taken"))
     sizes = rows.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
     sources = target_words(sizes, weights, share)
-    _, taken = schedule(sources, blocks)
-    facts = sources.select(F.col("source").alias("_name"), "source_size", "target")
-    length = F.greatest(F.lit(1.0), F.sum("target").over(Window.partitionBy()) / blocks)
-    facts = facts.withColumn("_blocks", F.ceil(F.col("source_size") / length))
+    given = schedule(sources, slots).groupBy(F.col("source").alias("_of")).agg(F.max("stop").alias("_given"))
+    facts = (sources.join(given, F.col("source").eqNullSafe(F.col("_of")), "left")
+             .select(F.col("source").alias("_name"), "source_size", "target", F.coalesce("_given", F.lit(0)).alias("_given")))
     line = with_running(rows, ["_source"], hash_bucket(F.col("_order")), [F.col("_order")], _begin=F.col("_size"))
-    line = line.join(facts, F.col("_source").eqNullSafe(F.col("_name"))).withColumn("_end", F.col("_begin") + F.col("_size"))
-
-    def words_taken(rows: DataFrame, upto: str, out: str) -> DataFrame:
-        """Words the mix takes from the part of the source's line before position ``upto``."""
-        at = F.when((F.col("_size") > 0), F.expr(f"least(_blocks - 1, (({upto} + 1) * _blocks - 1) div source_size)"))
-        block = taken.select(F.col("source").alias("_of"), F.col("block").alias("_nr"), "start", "times", "taken_before")
-        return (rows.withColumn("_at", at)
-                .join(F.broadcast(block), F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_at") == F.col("_nr")), "left")
-                .withColumn(out, F.coalesce(F.col("taken_before") + (F.col(upto) - F.col("start")) * F.col("times"), F.lit(0)))
-                .drop("_of", "_nr", "start", "times", "taken_before", "_at"))
-
-    both = words_taken(words_taken(line, "_begin", "_from"), "_end", "_to")
-    return (both.withColumns({"size": F.col("_size"), "taken": F.col("_to") - F.col("_from")})
-            .drop("_source", "_size", "_order", "_begin", "_end", "_name", "_blocks", "_from", "_to"))
+    line = line.join(F.broadcast(facts), F.col("_source").eqNullSafe(F.col("_name"))).withColumn("_end", F.col("_begin") + F.col("_size"))
+    # Words taken from the line before a position, on the first and on the second way along it.
+    before = lambda at: F.least(F.col(at), F.col("_given")) + F.least(F.col(at), F.greatest(F.lit(0), F.col("_given") - F.col("source_size")))
+    return (line.withColumns({"size": F.col("_size"), "taken": before("_end") - before("_begin")})
+            .drop("_source", "_size", "_order", "_begin", "_end", "_name", "_given"))
 
 
 def repeat_to_mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
