@@ -27,8 +27,10 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}?)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-_BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+# Inside JSON and source strings, line breaks are written as escapes, and slashes may be.
+_BREAK = r"(?:\\+[nrt]|\\+(?=[/\s])|\s)"
+_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}?)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/\s])++)-----END \1PRIVATE KEY-----")
+_BASE64_RUN = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 
 # Order of kinds that start at the same place.
@@ -57,20 +59,31 @@ def _der_value(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, start, start + length) if start + length <= end else None
 
 
+def _der_values(data: bytes, at: int, end: int) -> list[tuple[int, int, int]]:
+    """The DER values that fill ``data`` from ``at`` to ``end``; none if they do not fit."""
+    values = []
+    while at < end:
+        value = _der_value(data, at, end)
+        if not value:
+            return []
+        values.append(value)
+        at = value[2]
+    return values
+
+
 def is_der_private_key(data: bytes) -> bool:
-    """A sequence that fills ``data``, opens with a small version number, and nests exactly."""
+    """A sequence that fills ``data``, nests exactly, and is laid out as a plain or encrypted key."""
     outer = _der_value(data, 0, len(data))
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
         return False
-    at, tags = outer[1], []
-    while at < outer[2]:
-        value = _der_value(data, at, outer[2])
-        if not value:
-            return False
-        if not tags and (value[0] != 2 or value[2] - value[1] != 1 or data[value[1]] > 1):
-            return False
-        tags.append(value[0])
-        at = value[2]
+    values = _der_values(data, outer[1], outer[2])
+    tags = [v[0] for v in values]
+    if tags == [0x30, 4]:
+        # An encrypted key follows the name of its cipher and the cipher's parameters. In a
+        # digest, which looks alike, the parameters are empty.
+        return [v[0] for v in _der_values(data, values[0][1], values[0][2])] == [6, 0x30]
+    if tags[:1] != [2] or values[0][2] - values[0][1] != 1 or data[values[0][1]] > 1:
+        return False
     # The version is followed by eight or more integers (RSA), an algorithm and a key
     # (PKCS 8), or the key itself (elliptic curves).
     return tags[1:2] == [4] or tags[1:3] == [0x30, 4] or (len(tags) >= 6 and set(tags[:6]) == {2})
@@ -102,6 +115,23 @@ def _is_key(data: bytes) -> bool:
     return is_der_private_key(data) or is_openssh_key(data)
 
 
+def _key_over_lines(text: str, start: int) -> int:
+    """Where the DER key ends that starts at ``start`` and goes on over line breaks, or -1.
+
+    Its first bytes say how long it is, so words on the lines after it do no harm.
+    """
+    head = _decoded(text[start:start + 8])
+    if len(head) < 6 or head[0] != 0x30 or not 0x81 <= head[1] <= 0x84:
+        return -1
+    width = head[1] & 0x7F
+    size = 2 + width + int.from_bytes(head[2:2 + width], "big")
+    letters = -(-size * 4 // 3)
+    if letters > len(text) - start:
+        return -1
+    found = re.compile(rf"[A-Za-z0-9+/_-](?:{_BREAK}*+[A-Za-z0-9+/_-]){{{letters - 1}}}={{0,2}}").match(text, start)
+    return found.end() if found and _is_key(_decoded(re.sub(_BREAK, "", found[0]))) else -1
+
+
 def is_signed_token(header: str) -> bool:
     """Whether the first part of a dotted token decodes to JSON that names an algorithm."""
     try:
@@ -115,12 +145,14 @@ def confirmed_spans(text: str) -> list[Span]:
     """Key material and signed tokens whose decoded structure holds up."""
     found = []
     if "-----BEGIN" in text:
-        found += [("key", *m.span()) for m in _ARMOUR.finditer(text) if _is_key(_decoded("".join(m[2].split())))]
+        found += [("key", *m.span()) for m in _ARMOUR.finditer(text) if _is_key(_decoded(re.sub(_BREAK, "", m[2])))]
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[1])]
     for m in _BASE64_RUN.finditer(text):
-        if m[0].startswith(("M", "b3BlbnNzaC")) and _is_key(_decoded(m[0])):   # 0x30 encodes as M
-            found.append(("key", *m.span()))
+        if m[0].startswith(("M", "b3BlbnNzaC")):    # 0x30 encodes as M
+            end = m.end() if _is_key(_decoded(m[0])) else _key_over_lines(text, m.start())
+            if end > 0:
+                found.append(("key", m.start(), end))
     found += [("key", *m.span()) for m in _HEX_RUN.finditer(text) if m[0].startswith("30") and _is_key(bytes.fromhex(m[0]))]
     kept, reach = [], -1
     for span in sorted(found, key=lambda s: (s[1], -s[2])):     # a key in armour is reported once
