@@ -100,7 +100,9 @@ def score_texts(docs: DataFrame, training: Column, model: AttentionModel, id_col
         classes = ids[0][spread]
         logs = model.log_probabilities(classes, bounds[first])
         spelled = np.add.reduceat(logs, begin, dtype=np.float64) + np.add.reduceat(ids[1], start[:-1])[tokens]
-        blended = np.log10(ATTENTION_SHARE * np.exp(spelled) + np.where(count > 0, (1 - ATTENTION_SHARE) * 10 ** base, 0)[tokens] + 1e-300)
+        # Long words have probabilities below the smallest float, so only logs are added up.
+        counted = np.where(count > 0, math.log(1 - ATTENTION_SHARE) + base * math.log(10), -np.inf)
+        blended = np.logaddexp(math.log(ATTENTION_SHARE) + spelled, counted[tokens]) / math.log(10)
         n = np.diff(first)
         return pa.table({"id": texts.column("id"), "n_tokens": pa.array(n), "n_known": pa.array(sums_by_text((count > 0).astype(np.int64)[tokens], first)),
                          "train_tokens": pa.array(np.full(len(n), total, np.int64)), "base_score": pa.array(sums_by_text(base[tokens], first)),
