@@ -1,9 +1,11 @@
 """Personal data in texts, found by patterns and by boosted trees over loose candidates.
 
-Four strict patterns give spans that always count. Around them, a loose generator proposes
-every run that could be a number or address somebody can be reached or charged by.
-Gradient-boosted trees score each candidate by its format and the words before it, and
-candidates above a calibrated threshold are reported as well. Everything runs as column
+Four strict patterns give spans that always count. Around them, several loose generators
+propose runs, which may overlap, that could be a number or address somebody can be reached,
+charged or identified by. Gradient-boosted trees score each candidate by its format and what
+stands around it, and candidates above a calibrated threshold are reported as well. The trees
+learn from invented data in many formats, and from harmless look-alikes, set into texts of
+the corpus. Everything runs as column
 expressions: spans stay in arrays inside their row, and the fitted trees become CASE
 expressions, so a scan needs no shuffle.
 """
@@ -29,8 +31,36 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_LOOSE = r"[A-Za-z0-9._%+-]{1,64}+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9.-]{3,255}+|[+(]?[0-9](?:[\x20().:/_-]{0,2}+[0-9]){6,40}+"
-_CUES = r"(?i)\b(phone|tel|call|mobile|fax|contact|card|account|iban|ssn|passport|mail|e-mail|ip|address|reach)\b"
+_EDGE, _STOP = r"(?<![A-Za-z0-9])", r"(?![A-Za-z0-9])"
+_AT = r"(?:\x20?(?:@|[(\[{<]\x20?(?i:at)\x20?[)\]}>])\x20?|\x20(?i:at)\x20)"
+_DOT = r"(?:\.|\x20?[(\[{<]\x20?(?i:dot)\x20?[)\]}>]\x20?|\x20(?i:dot)\x20)"
+GENERATORS = (
+    rf"(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
+    rf"{_EDGE}[+(]?[0-9](?:[\x20().:/_-]{{0,2}}+[0-9]){{6,40}}+{_STOP}",            # numbers in a row
+    rf"{_EDGE}[+(]?[0-9](?:[().:/_-]{{0,2}}+[0-9]){{6,40}}+{_STOP}",                # one number without blanks
+    rf"{_EDGE}\(?[0-9]{{2,5}}\)?[\x20./-]{{0,2}}[0-9]{{3,4}}[\x20./-]?[0-9]{{3,4}}{_STOP}",   # area code and number
+    rf"{_EDGE}[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}+(?:\x20?[0-9]{{1,3}})?{_STOP}",    # bank accounts
+    rf"{_EDGE}(?:[A-Z]{{1,3}}[0-9]{{6,9}}[A-Z]?|[0-9]{{7,9}}-?[A-Z]){_STOP}",       # papers
+)
+_CUES = r"(?i)\b(phone|tel|call|mobile|fax|contact|card|account|iban|ssn|passport|licen[cs]e|id|mail|e-mail|address|reach|text|write)\b"
+_OTHER_CUES = r"(?i)\b(order|ticket|invoice|part|item|version|isbn|build|serial|total|about|page|on|since|revision|section)\b"
+
+# Formats to learn from: # is a digit, ^ a capital and ~ a small letter.
+_PHONES = ("(###) ###-####", "###-###-####", "### ### ####", "###.###.####", "0## ########", "0### ######", "0## #### ####",
+           "(0##) ####-####", "0# ## ## ## ##", "0###/######", "1-###-###-####")
+_MAILS = ("~~~~ (at) ~~~~~.com", "~~~.~~~~~ [at] ~~~~~~.org", "~~~~~(at)~~~~.~~", "~~~~ at ~~~~~~ dot com", "~~~~~ [at] ~~~~ [dot] ~~~",
+          "~~~~~~ @ ~~~~~.com", "~~~##(at)~~~~~~.net")
+_IDS = ("###-##-####", "^^## #### #### #### #### ##", "^^####################", "^^##^^^^##############", "^^## ^^^^ #### #### #### ##")
+_PAPERS = ("^########", "^^#######", "########^", "#########", "^#######^")
+_HARMLESS = ("20##-0#-1#", "1#/0#/20##", "1#.0#.19##", "20##-0#-1# 1#:2#:3#", "20##0#1#", "17########", "17###########", "#######", "########",
+             "#.#.###.####", "##.##.#####", "978-#-##-######-#", "978##########", "### ### ###", "#### #### #### ####", "################",
+             "19## 19## 20##", "1###-1###", "#.########", "##.######", "3##.4##.5##.6##", "## ## ## ## ## ##", "# # # # # # # # #",
+             "###:###:###", "####/####/##", "^#######", "^^######", "^^^########", "^^##^^^^####", "~~~@#.#.#", "~~~~~@#.##.#", "####-####-####", "#####_#####")
+_INTRODUCED = ("phone: ", "call ", "tel. ", "mobile ", "contact ", "reach me: ")
+_EXAMPLES = [(cue, form, personal) for cues, forms, personal in (
+    (("", *_INTRODUCED), _PHONES, 1), (("", "mail ", "write to ", "contact: "), _MAILS, 1), (("", "account ", "SSN ", "IBAN: "), _IDS, 1),
+    (("passport ", "ID: ", "license "), _PAPERS, 1),
+    (("", "", "order ", "ticket ", "part ", "version ", "ISBN ", "total ", "on "), _HARMLESS, 0)) for form in forms for cue in cues]
 
 
 def _spans(text: Column, pattern: str) -> Column:
@@ -90,7 +120,11 @@ def _features(text: Column, span: Column) -> dict[str, Column]:
         "brackets": count("()"), "colons": count(":/"), "letters": count("A-Za-z"), "ats": count("@"),
         "plus": F.startswith(match, F.lit("+")).cast("int"),
         "check_digit": (F.length(_digits(match)).between(12, 19) & passes_luhn(_digits(match))).cast("int"),
-        "cue": F.rlike(before, F.lit(_CUES)).cast("int"),
+        "capitals": count("A-Z"), "groups": F.size(F.split(match, "[^A-Za-z0-9]+")),
+        "first": F.length(F.regexp_extract(match, "^[^A-Za-z0-9]*([A-Za-z0-9]+)", 1)),
+        "last": F.length(F.regexp_extract(match, "([A-Za-z0-9]+)$", 1)),
+        "zero": F.rlike(match, F.lit(r"^\(?0")).cast("int"), "year": F.rlike(match, F.lit(r"\b(19|20)[0-9]{2}(\b|[01][0-9][0-3][0-9]\b)")).cast("int"),
+        "cue": F.rlike(before, F.lit(_CUES)).cast("int"), "other_cue": F.rlike(before, F.lit(_OTHER_CUES)).cast("int"),
         "glued": F.rlike(before, F.lit("[A-Za-z0-9_/=#-]$")).cast("int"),
     }
 
@@ -111,34 +145,57 @@ def _tree(node, names: list[str]) -> str:
 
 
 def _candidates(text: Column) -> Column:
+    """Distinct spans of all generators; they may overlap."""
     none = F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)")
-    return F.when(F.rlike(text, F.lit(r"@|[(\[]at[)\]]|[0-9][^A-Za-z]{0,2}[0-9]")), _spans(text, _LOOSE)).otherwise(none)
+    return F.when(F.rlike(text, F.lit(r"(?i)@|[(\[{<\x20]at[)\]}>\x20]|[0-9][^A-Za-z]{0,2}[0-9]")),
+                  F.array_distinct(F.concat(*[_spans(text, g) for g in GENERATORS]))).otherwise(none)
 
 
-def train_contact_model(docs: DataFrame, max_rows: int = 20_000, precision: float = 0.99, trees: int = 10,
+def _filled(form: Column, seed: Column) -> Column:
+    """A format with its placeholders replaced by digits and letters that ``seed`` decides."""
+    def one(c: Column, i: Column) -> Column:
+        n = F.pmod(F.xxhash64(seed, i), F.lit(260))
+        return (F.when(c == "#", (n % 10).cast("string")).when(c == "^", F.char(65 + n % 26))
+                .when(c == "~", F.char(97 + n % 26)).otherwise(c))
+
+    return F.array_join(F.transform(F.split(form, ""), one), "")
+
+
+def train_contact_model(docs: DataFrame, max_rows: int = 20_000, precision: float = 0.99, trees: int = 15,
                         text_col: str = "text") -> ContactModel | None:
-    """Fit the trees on a sample of at most about ``max_rows`` texts, picked by a hash.
+    """Fit the trees on examples set into at most about ``max_rows`` texts, picked by a hash.
 
-    A candidate counts as personal if it is a valid match of a strict pattern. The
+    A candidate counts as personal if it is exactly an inserted piece of personal data.
+    Parts of one and look-alikes do not count; what the texts hold themselves is not used. The
     threshold is the lowest score at which the held-out quarter of the sample reaches
-    ``precision``. None if the sample has no candidates of both classes.
+    ``precision``. None if there are no texts.
     """
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
     n = texts.count()
     share = min(1.0, max_rows / max(1, n))
     part = F.pmod(F.xxhash64(F.lit("contact"), "text"), F.lit(1_000_003))
     sample = texts.where(part < share * 1_000_003).distinct().withColumn("fold", F.pmod(F.hash("text"), F.lit(4)))
-    strict = F.concat(*[pattern_spans(F.col("text"), k) for k in PATTERNS])
-    found = (sample.withColumn("strict", F.transform(strict, lambda s: s["match"]))
-             .withColumn("span", F.explode(_candidates(F.col("text")))))
+    examples = F.array(*[F.struct(F.lit(c).alias("cue"), F.lit(f).alias("form"), F.lit(p).alias("personal")) for c, f, p in _EXAMPLES])
+    # Few texts take many examples each, so that every format is seen often.
+    each = max(3, min(len(_EXAMPLES), 40_000 // max(1, n)))
+    placed = (sample.withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(each)))).withColumn("h", F.xxhash64("text", "i"))
+              .withColumn("e", F.element_at(examples, (F.pmod("h", F.lit(len(_EXAMPLES))) + 1).cast("int")))
+              .withColumn("at", (F.pmod(F.xxhash64("h"), F.length("text") + 1) + 1).cast("int"))
+              .withColumn("before", F.concat(F.substring("text", F.col("at"), F.lit(40)), F.lit(" "), F.col("e.cue")))
+              .withColumn("value", _filled(F.col("e.form"), F.col("h")))
+              .select("fold", "e.personal", F.length("before").alias("from"), (F.length("before") + F.length("value")).alias("to"),
+                      F.concat("before", "value", F.lit(" "), F.substring("text", F.col("at") + 40, F.lit(40))).alias("text")))
+    found = (placed.withColumn("span", F.explode(_candidates(F.col("text"))))
+             .where((F.col("span.start") < F.col("to")) & (F.col("span.end") > F.col("from"))))
     features = _features(F.col("text"), F.col("span"))
+    exact = (F.col("span.start") == F.col("from")) & (F.col("span.end") == F.col("to"))
     rows = found.select(*[c.cast("double").alias(k) for k, c in features.items()], "fold",
-                        F.exists("strict", lambda m: F.contains(F.col("span")["match"], m)).cast("double").alias("label")).cache()
+                        (exact & (F.col("personal") == 1)).cast("double").alias("label")).cache()
     try:
         if rows.where("fold > 0").select("label").distinct().count() < 2:
             return None
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        model = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=3, seed=1).fit(assembler.transform(rows.where("fold > 0")))
+        model = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=5, seed=1).fit(assembler.transform(rows.where("fold > 0")))
         margin = " + ".join(f"{w!r} * ({_tree(t._call_java('rootNode'), list(features))})" for t, w in zip(model.trees, model.treeWeights))
         held = rows.where("fold = 0").select(F.struct(*features).alias("f"), "label").select(
             F.round(F.expr(margin), 2).alias("score"), "label").groupBy("score").agg(F.sum("label"), F.count("*")).collect()
@@ -157,8 +214,8 @@ def find_personal_data(docs: DataFrame, model: ContactModel | None, id_col: str
     """One row per row of ``docs``: counts by kind, all spans, and a digest of the strict ones.
 
     Spans are ``kind:start:end`` in characters, end exclusive, by start and then kind. A
-    candidate of the trees is reported as ``contact`` unless it overlaps a strict span. A
-    null text counts as empty and has none. Repeated rows each give a row; other columns
+    candidate of the trees is reported as ``contact`` unless a strict span or another such
+    candidate covers it. A null text counts as empty and has none. Repeated rows each give a row; other columns
     are ignored.
     """
     text = F.col("text")
@@ -168,13 +225,15 @@ def find_personal_data(docs: DataFrame, model: ContactModel | None, id_col: str
     rows = rows.withColumn("base", F.array_sort(F.concat(*[ordered(k, F.col(k)) for k in PATTERNS])))
     more = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
     if model and model.threshold < float("inf"):
-        apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        apart = lambda s: ~F.exists("base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
         scored = F.transform(F.filter(_candidates(text), apart), lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), F.struct(*[c.cast("double").alias(k) for k, c in _features(text, s).items()]).alias("f")))
         rows = rows.withColumn("scored", scored)
         chosen = F.expr(f"filter(transform(scored, s -> struct(s.start as start, s.end as end, s.f as f)), "
                         f"s -> {model.margin.replace('f.', 's.f.')} >= {model.threshold!r})")
-        more = ordered("contact", chosen)
+        rows = rows.withColumn("chosen", chosen)
+        widest = lambda s: ~F.exists("chosen", lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"]) & (c["end"] - c["start"] > s["end"] - s["start"]))
+        more = ordered("contact", F.filter("chosen", widest))
     shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"])), ",")
     return rows.withColumn("more", more).select(
