@@ -143,19 +143,30 @@ class QualityModel:
 
 
 class _Bags:
-    """The features of many texts: each text's different words, and each word's buckets."""
+    """The features of many texts: each text's different words, and each word's buckets.
+
+    Texts are read about two megabytes at a time, which numbers words within such a piece.
+    """
 
     def __init__(self, texts: list[str]):
-        words = split_words(pa.array(texts, pa.large_string()))
-        number, where = distinct(words.hash)
-        found = [(word.astype(np.int32), bucket.astype(np.int32)) for word, bucket in word_features(words, where)]
-        word, bucket = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(word, kind="stable")
-        self.bucket, self.features = bucket[order], np.searchsorted(word[order], np.arange(len(where) + 1))
-        mine, times = np.unique(words.row * max(1, len(where)) + number, return_counts=True)
-        text, self.word = np.divmod(mine, max(1, len(where)))
-        self.times, self.words = times, np.searchsorted(text, np.arange(len(texts) + 1))
-        self.pairs = np.stack(word_pairs(words), 1)
+        buckets, features, mine, times, words, pairs, known = [], [], [], [], [], [], 0
+        for part in text_slices([pa.record_batch([pa.array(texts, pa.large_string())], ["text"])], limit=2 << 20):
+            found = split_words(part.column("text"))
+            number, where = distinct(found.hash)
+            word, bucket = (np.concatenate(x) for x in zip(*word_features(found, where)))
+            buckets.append(bucket[np.argsort(word, kind="stable")].astype(np.int32))
+            features.append(np.bincount(word, minlength=len(where)))
+            each, count = np.unique(found.row * max(1, len(where)) + number, return_counts=True)
+            text, word = np.divmod(each, max(1, len(where)))
+            mine.append((word + known).astype(np.int32))
+            times.append(count.astype(np.int32))
+            words.append(np.bincount(text, minlength=len(part)))
+            pairs.append(np.stack(word_pairs(found), 1))
+            known += len(where)
+        starts = lambda sizes: np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int64)
+        self.bucket, self.features = np.concatenate(buckets), starts(features)
+        self.word, self.times, self.words = np.concatenate(mine), np.concatenate(times), starts(words)
+        self.pairs = np.concatenate(pairs)
 
     def rows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place in ``texts``, bucket, share of the text's features), with repeats."""
