@@ -151,6 +151,33 @@ def test_attachment_notices_fold(spark, settings):
     assert [(r.source, r.source_pos) for r in rows] == [("reply", 2), ("reply", 3), ("attachment", 2)]
 
 
+def test_attachment_notices_match_a_plain_fold(spark):
+    """Random threads, and one with thousands of replies and attachments."""
+    import random
+
+    from tracklift.operators.bugs import with_timeline
+
+    random.seed(2)
+    some_id = lambda: random.choice([None, "x7", "", *map(str, range(0, 130, 3))])
+    text = lambda: " ".join(random.choice(["hello", f"Created attachment {some_id()}", "Created attachment 1Created attachment 12", "\n"])
+                            for _ in range(random.randint(0, 4)))
+    bugs = [([text() for _ in range(random.randint(0, 9))], [(some_id(), text()) for _ in range(random.randint(0, 9))]) for _ in range(150)]
+    bugs.append(([f"Created attachment {i}" if i % 2 else "plain" for i in range(3000)], [(str(i), "Attached") for i in range(0, 9000, 3)]))
+
+    def fold(replies, attachments):
+        thread = [("reply", i, body) for i, body in enumerate(replies)]
+        for i, (name, body) in enumerate(attachments):
+            thread = [e for e in thread if f"Created attachment {name}" not in e[2]] + [("attachment", i, body)]
+        return [(source, i) for source, i, _ in thread]
+
+    entry = "pos:int,login:string,created_at:timestamp,updated_at:timestamp,body:string"
+    rows = [(n, [(i, None, None, None, b) for i, b in enumerate(r)], [(i, None, None, None, b, a) for i, (a, b) in enumerate(atts)])
+            for n, (r, atts) in enumerate(bugs)]
+    df = spark.createDataFrame(rows, f"n int, replies array<struct<{entry}>>, attachment_comments array<struct<{entry},attachid:string>>")
+    got = {r.n: [(e.source, e.source_pos) for e in r.kept] for r in with_timeline(df).select("n", "kept").collect()}
+    assert got == {n: fold(*b) for n, b in enumerate(bugs)}
+
+
 def test_fields_golden(spark, settings):
     links = settings.links
     df = one_column(spark, ["7", "PR7", "https://bugs.lathe.example/show_bug.cgi?id=9",
@@ -230,6 +257,9 @@ _ROOT = '<bugzilla version="5" urlbase="u" maintainer="m" exporter="e">'
 @pytest.mark.parametrize("xml, ok", [
     (f"{_ROOT}<bug><t>x</t></bug></bugzilla>", True),
     (f'{_ROOT}<bug><t><![CDATA[<bug id="7">]]></t></bug></bugzilla>', True),
+    (f"{_ROOT}<bug><t><![CDATA[</bug></bugzilla>]]></t></bug></bugzilla>", True),
+    (f'<?xml version="1.0"?>\n<!DOCTYPE bugzilla SYSTEM "d">\n{_ROOT}\n <bug>\n<t>x</t>\n </bug>\n\n</bugzilla>\n', True),
+    (f"{_ROOT}<bug><t>x</t></bug></bugzilla><!-- <bug></bug></bugzilla> -->", True),
     (f"{_ROOT}<!-- <bug > --><bug><t>x</t></bug></bugzilla>\n", True),
     ("<bugzilla version='5' urlbase='a>b' maintainer='m' exporter='e'><bug><t>x</t></bug></bugzilla>", True),
     (f"{_ROOT}<bug><t>x</t></bug><note>y</note></bugzilla>", False),

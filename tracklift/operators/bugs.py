@@ -94,6 +94,35 @@ def _entry(source: str, c: Column) -> Column:
                     c["updated_at"].alias("updated_at"), c["body"].alias("body"))
 
 
+def _attachments_by_id(atts: Column) -> Column:
+    """Attachment ids ready for lookups: numeric ones in order with their places, and the rest."""
+    known = F.transform(atts, lambda a, i: F.struct(a["attachid"].alias("id"), i.alias("place")))
+    numeric = lambda a: F.coalesce(a["id"].rlike(r"\A[0-9]+\z"), F.lit(False))
+    return F.struct(F.array_sort(F.filter(known, numeric)).alias("numeric"), F.filter(known, lambda a: ~numeric(a)).alias("others"))
+
+
+def _announces(body: Column, ids: Column, after: Column) -> Column:
+    """``body`` has the notice of an attachment that comes later than place ``after``.
+
+    A notice counts for every id that its number begins with. Each number is taken from the
+    body once, and each of its beginnings is looked up by halving the ordered ids.
+    """
+    numeric = ids["numeric"]
+    steps = F.transform(F.sequence(F.lit(30), F.lit(0), F.lit(-1)), lambda k: F.power(F.lit(2), k).cast("int"))
+
+    def is_later(value: Column) -> Column:
+        # The last entry that is not above the value; equal ids are in order of place.
+        at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            (at + step <= F.size(numeric)) & (F.get(numeric, at + step - 1)["id"] <= value), at + step).otherwise(at))
+        found = F.get(numeric, at - 1)
+        return F.coalesce((found["id"] == value) & (found["place"] > after), F.lit(False))
+
+    numbers = F.regexp_extract_all(body, F.lit(_ATTACHMENT_NOTICE + "([0-9]+)"), 1)
+    by_number = F.exists(numbers, lambda n: F.exists(F.sequence(F.lit(1), F.length(n)), lambda size: is_later(F.substr(n, F.lit(1), size))))
+    by_text = F.exists(ids["others"], lambda a: (a["place"] > after) & body.contains(attachment_notice(a["id"])))
+    return F.when(body.contains(_ATTACHMENT_NOTICE), by_number | by_text).otherwise(False)
+
+
 def with_timeline(bugs: DataFrame) -> DataFrame:
     """Add ``merged``, ``kept`` and ``timeline`` from replies and attachment comments.
 
@@ -108,13 +137,10 @@ def with_timeline(bugs: DataFrame) -> DataFrame:
     df = bugs.withColumn("merged", F.concat(
         F.transform(replies, lambda r: _entry("reply", r)),
         F.transform(atts, lambda c: _entry("attachment", c))))
-    kept_replies = F.filter(replies, lambda r: ~F.exists(
-        atts, lambda a: r["body"].contains(attachment_notice(a["attachid"]))))
-    kept_atts = F.filter(atts, lambda c, i: ~F.exists(
-        F.filter(atts, lambda a, j: j > i), lambda a: c["body"].contains(attachment_notice(a["attachid"]))))
-    df = df.withColumn("kept", F.concat(
-        F.transform(kept_replies, lambda r: _entry("reply", r)),
-        F.transform(kept_atts, lambda c: _entry("attachment", c))))
+    # The ids stand in an array of one, so that they are put in order once for each bug.
+    df = df.withColumn("kept", F.transform(F.array(_attachments_by_id(atts)), lambda ids: F.concat(
+        F.transform(F.filter(replies, lambda r: ~_announces(r["body"], ids, F.lit(-1))), lambda r: _entry("reply", r)),
+        F.transform(F.filter(atts, lambda c, i: ~_announces(c["body"], ids, i)), lambda c: _entry("attachment", c))))[0])
     ordered = F.array_sort(F.transform(F.col("kept"), lambda e, i: F.struct(
         e["updated_at"].alias("k"), i.alias("i"), e.alias("e"))))
     return df.withColumn("timeline", F.transform(ordered, lambda s: s["e"]))
@@ -198,6 +224,12 @@ _ATTRIBUTE = r"""[A-Za-z_:][-A-Za-z0-9_.:]*+\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
 _ROOT = (r"(?s)^\x{FEFF}?\s*+(?:<!DOCTYPE[^>\[]*+(?:\[.*?\])?\s*+>\s*+)?"
          rf"<bugzilla((?:\s++{_ATTRIBUTE})*+)\s*+>")
 
+# The start of an export as the old tracker writes it, up to the bug. A document that
+# parsed has no attribute twice, so four known names are all four of them.
+_USUAL_START = (r"""(?s)\A\s*+(?:<\?xml[^>]*+>\s*+)?(?:<!DOCTYPE[^>\[]*+>\s*+)?<bugzilla"""
+                rf"""(?:\s++(?:{'|'.join(sorted(ENVELOPE_ATTRIBUTES))})\s*+=\s*+(?:"[^"]*+"|'[^']*+')){{{len(ENVELOPE_ATTRIBUTES)}}}"""
+                r"""\s*+>\s*+<bug>""")
+
 
 def envelope_ok(xml: Column, parsed: Column) -> Column:
     """The export's root is ``bugzilla`` with exactly the expected attributes and one bug.
@@ -205,7 +237,17 @@ def envelope_ok(xml: Column, parsed: Column) -> Column:
     Comments, CDATA sections and processing instructions are not markup and do not count.
     That nothing stands beside the bug or after the root is checked for documents that
     parsed; one that was cut short has no end to check.
+
+    Nearly all exports open alike and end with the first closing tag of a bug. Finding
+    that tag is one plain search; only documents of another form are examined as a whole.
     """
+    end = F.locate("</bug>", xml)
+    usual = (parsed & (end > 0) & xml.rlike(_USUAL_START)
+             & F.substr(xml, end + len("</bug>")).rlike(r"\A\s*+</bugzilla\s*+>\s*+\z"))
+    return F.when(usual, True).otherwise(_examined_envelope(xml, parsed))
+
+
+def _examined_envelope(xml: Column, parsed: Column) -> Column:
     markup = F.regexp_replace(xml, r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>", "")
     names = F.regexp_extract_all(
         F.regexp_extract(markup, _ROOT, 1), F.lit(r"""([A-Za-z_:][-A-Za-z0-9_.:]*+)\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""), 1)

@@ -34,11 +34,12 @@ def _page_flags(pages: DataFrame) -> DataFrame:
 
 
 def feed_summary(pages: DataFrame) -> DataFrame:
-    """Per feed: the first empty page (``stop``), the first bad page taken, ``failed``."""
+    """Per feed: the first empty page (``stop``), the first bad page taken, ``failed``, and the ``last`` page."""
     flagged = _page_flags(pages)
     summary = flagged.groupBy("kind", "parent").agg(
         F.min(F.when(F.col("is_empty"), F.col("page"))).alias("stop"),
         F.min(F.when(F.col("is_bad") & ~F.col("is_empty"), F.col("page"))).alias("first_bad"),
+        F.max("page").alias("last"),
     )
     failed = F.col("first_bad").isNotNull() & (
         F.col("stop").isNull() | (F.col("first_bad") < F.col("stop")))
@@ -46,23 +47,25 @@ def feed_summary(pages: DataFrame) -> DataFrame:
 
 
 def _with_feed(pages: DataFrame, summary: DataFrame) -> DataFrame:
-    """Attach each page's feed verdict.
+    """Attach the verdict of feeds that failed or have pages after their end.
 
-    The summary has one small row per feed but grows with the number of issues, so
-    its size is left to adaptive execution, which measures it after the aggregate:
-    below the broadcast threshold the pages stay where they are, above it a shuffle
-    join runs with skewed feeds (one hot issue's comment pages) split across tasks.
+    In every other feed all pages count, the empty last one included, as it has no items.
+    Those feeds are looked up nowhere: their pages, such as a long issue listing, keep
+    nulls and ``failed`` false. What is left to join is a few rows, which adaptive
+    execution broadcasts once it has measured them.
     """
-    feeds = summary.select(F.col("kind").alias("f_kind"), F.col("parent").alias("f_parent"),
-                           "stop", "first_bad", "failed")
+    unusual = summary.where(F.col("failed") | (F.col("last") > F.col("stop"))).select(
+        F.col("kind").alias("f_kind"), F.col("parent").alias("f_parent"), "stop", "first_bad", F.col("failed").alias("f_failed"))
     cond = (F.col("kind") == F.col("f_kind")) & F.col("parent").eqNullSafe(F.col("f_parent"))
-    return pages.join(feeds, cond, "inner").drop("f_kind", "f_parent")
+    return (pages.join(unusual, cond, "left").withColumn("failed", F.coalesce("f_failed", F.lit(False)))
+            .drop("f_kind", "f_parent", "f_failed"))
 
 
 def judge_pages(responses: DataFrame, kinds=LISTING_KINDS) -> DataFrame:
     """One row per landed page of the listing feeds, with its feed's verdict attached.
 
-    Adds ``stop`` (the feed's first empty page), ``first_bad`` and ``failed``. This is
+    Adds ``failed`` and, for feeds that failed or go on after their end, ``stop`` (the
+    first empty page) and ``first_bad``. This is
     the only part of flattening that shuffles; a plan that needs both the items and the
     failures can store this table once and derive both from it.
     """
