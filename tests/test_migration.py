@@ -30,3 +30,26 @@ def test_strict_runs_end_at_a_violation(raw, scratch_dir):
     with pytest.raises(ValueError, match="breaks the rule"):
         export_issue_documents(raw(-1), out, strict=True)
     assert os.path.exists(out.violations) and not os.path.exists(out.documents)
+
+
+def test_every_job_takes_one_file_of_a_bug(spark, data_dir, scratch_dir):
+    """Two accepted bugs land once more under other names, one of them changed."""
+    from tracklift import jobs
+    from tracklift.streaming.jobs import stream_export_issue_documents
+
+    source = os.path.join(data_dir, "sf0.001")
+    ids = sorted(r.bug_id for r in jobs.assemble_issues_job(spark, source).select("bug_id").collect())
+    table = spark.read.parquet(f"{source}/bug_exports.parquet")
+    again = table.where(F.col("file_name").isin(f"{ids[0]}.xml", f"{ids[1]}.xml")).withColumns({
+        "file_name": F.concat(F.lit("00"), "file_name"), "xml": F.regexp_replace("xml", "<short_desc>[^<]*", "<short_desc>second file")})
+    # The other names come first in one part and last in the other, so a stream sees both orders.
+    first, last = again.where(F.col("file_name") == f"00{ids[0]}.xml"), again.where(F.col("file_name") != f"00{ids[0]}.xml")
+    for part in (first, table, last):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/bug_exports.parquet")
+    spark.read.parquet(f"{source}/login_map.parquet").write.parquet(f"{scratch_dir}/login_map.parquet")
+
+    for job, key in ((jobs.assemble_issues_job, "bug_id"), (jobs.count_comments, "bug_id"), (jobs.map_assignees_job, "bug_id"),
+                     (jobs.build_import_payloads_job, "bug_id"), (jobs.write_import_outbox, "seq"), (stream_export_issue_documents, "bug_id")):
+        found = job(spark, scratch_dir)
+        assert sorted(r[0] for r in found.select(key).collect()) == ids, job.__name__
+        assert not {"title", "body"} & {*found.columns} or not found.where(F.concat_ws("", *{"title", "body"} & {*found.columns}).contains("second file")).count()

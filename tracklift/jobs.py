@@ -43,8 +43,14 @@ def _converted(spark: SparkSession, root: str, settings: Settings = DEFAULT) ->
     return convert_bugs(_parsed(spark, root), settings)
 
 
+def _accepted(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The bugs to import, converted: those that break no rule, each from one file."""
+    raw = migration.without_second_files(_raw(spark, root), output_path(spark, root, "one_file_per_bug", "run", settings), settings)
+    return accepted(convert_bugs(parse(raw), settings))
+
+
 def _issues(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    return assemble_issues(accepted(_converted(spark, root, settings)), settings)
+    return assemble_issues(_accepted(spark, root, settings), settings)
 
 
 # Exports: scanning, parsing and checks.
@@ -175,11 +181,11 @@ def merge_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sort_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return views.sort_timeline(accepted(_converted(spark, root)))
+    return views.sort_timeline(_accepted(spark, root))
 
 
 def count_comments(spark: SparkSession, root: str) -> DataFrame:
-    return views.count_comments(accepted(_converted(spark, root)))
+    return views.count_comments(_accepted(spark, root))
 
 
 def timeline_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -418,7 +424,7 @@ def resume_label_outbox(spark: SparkSession, root: str) -> DataFrame:
 
 def issue_state_drift(spark: SparkSession, root: str) -> DataFrame:
     """Migrated state against the new tracker's current state, per translated bug."""
-    bugs = accepted(_converted(spark, root))
+    bugs = _accepted(spark, root)
     candidates = write_table(bugs.select(F.col("file_id").alias("bug_id"), F.col("bug_status").alias("status"),
                                          F.col("state").alias("migrated_state")),
                              output_path(spark, root, "issue_state_drift", "candidates"))
@@ -457,13 +463,13 @@ def login_case_collisions(spark: SparkSession, root: str) -> DataFrame:
 def bug_links_graph(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Blocks, depends-on, see-also and duplicate links of the bugs to be imported,
     keyed by their future issue numbers; links to bugs that will not exist are dangling."""
-    bugs = accepted(_converted(spark, root, settings))
+    bugs = _accepted(spark, root, settings)
     return reports.bug_links_graph(bugs, output_path(spark, root, "bug_links_graph", "ordered_bugs"), settings)
 
 
 def attachment_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Attachments of the bugs to be imported, with the replies the notice fold removed."""
-    return views.attachment_inventory(accepted(_converted(spark, root)))
+    return views.attachment_inventory(_accepted(spark, root))
 
 
 def import_gap_ranges(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
@@ -486,7 +492,7 @@ def label_coverage(spark: SparkSession, root: str, status: str = "CONFIRMED",
 
 def migrated_vs_live(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Whether the import of each accepted bug landed what it sent."""
-    payloads = write_table(build_import_payloads(_issues(spark, root, settings).dropDuplicates(["bug_id"])
+    payloads = write_table(build_import_payloads(_issues(spark, root, settings)
                                                  .withColumn("target_login", F.lit(None).cast("string"))),
                            output_path(spark, root, "migrated_vs_live", "payloads"))
     return reports.migrated_vs_live(payloads, load(spark, root, "short_links"), load(spark, root, "live_issues"), settings)
@@ -495,7 +501,7 @@ def migrated_vs_live(spark: SparkSession, root: str, settings: Settings = DEFAUL
 def migration_ledger(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The stage that every old bug has reached, from its export file to a live issue."""
     raw = _raw(spark, root)
-    passed = write_table(accepted(_converted(spark, root, settings)).select(F.col("file_id").alias("bug_id")),
+    passed = write_table(_accepted(spark, root, settings).select(F.col("file_id").alias("bug_id")),
                          output_path(spark, root, "migration_ledger", "accepted"))
     return reports.migration_ledger(raw.select("file_id", is_missing(F.col("xml")).alias("missing")), passed,
                                     load(spark, root, "tracker_pages"), load(spark, root, "short_links"),
@@ -505,5 +511,5 @@ def migration_ledger(spark: SparkSession, root: str, settings: Settings = DEFAUL
 def duplicate_roots(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """The bug that stays at the end of each duplicate's chain."""
     target = F.when(F.col("resolution") == "DUPLICATE", F.col("dup_id").try_cast("bigint"))
-    bugs = accepted(_converted(spark, root, settings)).select(F.col("file_id").alias("bug_id"), target.alias("dup_id"))
+    bugs = _accepted(spark, root, settings).select(F.col("file_id").alias("bug_id"), target.alias("dup_id"))
     return reports.duplicate_roots(bugs, output_path(spark, root, "duplicate_roots", "rounds"))

@@ -75,6 +75,20 @@ def second_files(stage: DataFrame) -> DataFrame:
     return files.join(best, "file_id").where("name != best").select("file_id", "name.file_name")
 
 
+def without_second_files(raw: DataFrame, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """``raw`` without the exports that ``second_files`` finds, so that a bug has one accepted file.
+
+    Only exports that share their id with another are converted for this. Which ones is read
+    from the file names and stored under ``path``, with the files left out.
+    """
+    shared = raw.where(F.col("file_id").isNotNull()).groupBy("file_id").agg(F.count("*").alias("files")).where("files > 1")
+    shared = write_table(shared, f"{path}/shared_ids")
+    if shared.isEmpty():
+        return raw
+    repeated = write_table(second_files(converted_stage(raw.join(shared, "file_id", "left_semi"), settings)), f"{path}/second_files")
+    return raw.join(repeated.select("file_name"), "file_name", "left_anti").select(*raw.columns)
+
+
 @dataclass
 class MigrationOutputs:
     """Folders a migration run writes. A rerun overwrites the tables; documents go to a
