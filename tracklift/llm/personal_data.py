@@ -63,19 +63,63 @@ _EXAMPLES = [(cue, form, personal) for cues, forms, personal in (
     (("", "", "order ", "ticket ", "part ", "version ", "ISBN ", "total ", "on "), _HARMLESS, 0)) for form in forms for cue in cues]
 
 
+_SPAN = "struct<start:int,end:int,match:string>"
+
+
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, add) -> Column:
+    """Running results of ``add`` over an array of whole numbers from 0 on.
+
+    Each step of a fold copies what it has gathered, so the array is walked in runs of about
+    the square root of its length, each from the result of the runs before it.
+    """
+    def walk(part: Column, start: Column) -> Column:
+        first = F.struct(start.alias("now"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, first, lambda s, x: _bind(add(s["now"], x), lambda now: F.struct(now.alias("now"), F.array_append(s["all"], now).alias("all"))),
+                           lambda s: s["all"])
+
+    def by_runs(values: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values))).cast("int"))
+        runs = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.slice(values, i * size + 1, size))
+        totals = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), add))
+        starts = F.concat(F.array(F.lit(0)), walk(totals, F.lit(0)))
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), size), walk))
+
+    return _bind(values, by_runs)
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """Array of (start, end, match) for every match, counted in characters."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    empty = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,match:string>>) as spans)")
-    walked = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), matches.alias("match")), empty,
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0))).alias("at"),
-            F.when(x["match"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(x["gap"])).alias("start"),
-                (done["at"] + F.length(x["gap"]) + F.length(x["match"])).alias("end"), x["match"].alias("match"))))).alias("spans")))
-    return walked["spans"]
+
+    def placed(matches: Column) -> Column:
+        steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), matches, lambda gap, match: F.length(gap) + F.length(match))
+        return F.zip_with(_running(steps, lambda a, b: a + b), matches, lambda end, match: F.struct(
+            (end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
+
+    return _bind(matches, lambda m: F.when(F.size(m) == 0, F.array().cast(f"array<{_SPAN}>")).otherwise(placed(m)))
+
+
+def _uncovered(spans: Column, others: Column, by_each_other: bool = False) -> Column:
+    """``spans`` in order, each once, without those that lie inside one of ``others``.
+
+    With ``by_each_other``, spans inside another one of their own go as well.
+    """
+    entry = lambda own, match: lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), F.lit(own).alias("own"), match(s).alias("match"))
+    line = F.array_sort(F.concat(F.transform(others, entry(0, lambda s: F.lit(""))), F.transform(spans, entry(1, lambda s: s["match"]))))
+
+    def keep(line: Column) -> Column:
+        # In this order a span lies inside another if one before it ends no sooner.
+        ends = F.transform(line, lambda x: F.when((x["own"] == 0) | F.lit(by_each_other), -x["back"]).otherwise(0))
+        new = lambda x, i: (i == 0) | ((F.get(line, i - 1)["start"] != x["start"]) | (F.get(line, i - 1)["back"] != x["back"]))
+        return _bind(_running(ends, lambda a, b: F.greatest(a, b)), lambda reach: F.filter(
+            line, lambda x, i: (x["own"] == 1) & new(x, i) & ((i == 0) | (F.get(reach, i - 1) < -x["back"]))))
+
+    return F.transform(_bind(line, keep), lambda x: F.struct(x["start"].alias("start"), (-x["back"]).alias("end"), x["match"].alias("match")))
 
 
 def _digits(s: Column) -> Column:
@@ -106,14 +150,25 @@ def _valid(kind: str, match: Column) -> Column:
 def pattern_spans(text: Column, kind: str) -> Column:
     """Valid matches of one strict pattern; texts that cannot have any skip the search."""
     gate = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}.get(kind, F.rlike(text, F.lit("[0-9][\x20.-]?[0-9]")))
-    none = F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)")
+    none = F.array().cast(f"array<{_SPAN}>")
     return F.when(gate, F.filter(_spans(text, PATTERNS[kind]), lambda s: _valid(kind, s["match"]))).otherwise(none)
 
 
-def _features(text: Column, span: Column) -> dict[str, Column]:
-    """Format and context of a candidate, as numbers."""
+_PAGE = 256
+
+
+def _pages(text: Column) -> Column:
+    """The text in pieces of ``_PAGE`` characters, so that looking at a place does not count from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), F.lit(0))
+
+
+def _features(pages: Column, span: Column) -> dict[str, Column]:
+    """Format and context of a candidate, as numbers. ``pages`` are those of its text."""
     match = span["match"]
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] - 23), F.least(F.lit(24), span["start"]))
+    page = F.floor(span["start"] / _PAGE).cast("int")
+    near = F.concat(F.coalesce(F.get(pages, page - 1), F.lit("")), F.coalesce(F.get(pages, page), F.lit("")))
+    at = span["start"] - F.greatest(F.lit(0), page - 1) * _PAGE
+    before = F.substring(near, F.greatest(F.lit(1), at - 23), F.least(F.lit(24), at))
     count = lambda pattern: F.length(F.regexp_replace(match, f"[^{pattern}]", ""))
     return {
         "length": F.length(match), "digits": count("0-9"), "dots": count("."), "dashes": count("-"), "blanks": count("\\x20"),
@@ -144,11 +199,10 @@ def _tree(node, names: list[str]) -> str:
     return f"CASE WHEN f.{name} <= {limit!r} THEN {_tree(node.leftChild(), names)} ELSE {_tree(node.rightChild(), names)} END"
 
 
-def _candidates(text: Column) -> Column:
-    """Distinct spans of all generators; they may overlap."""
-    none = F.expr("cast(array() as array<struct<start:int,end:int,match:string>>)")
+def _candidates(text: Column, known: Column) -> Column:
+    """Distinct spans of all generators that lie in no ``known`` span; they may overlap."""
     return F.when(F.rlike(text, F.lit(r"(?i)@|[(\[{<\x20]at[)\]}>\x20]|[0-9][^A-Za-z]{0,2}[0-9]")),
-                  F.array_distinct(F.concat(*[_spans(text, g) for g in GENERATORS]))).otherwise(none)
+                  _uncovered(F.concat(*[_spans(text, g) for g in GENERATORS]), known)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _filled(form: Column, seed: Column) -> Column:
@@ -185,9 +239,9 @@ def train_contact_model(docs: DataFrame, max_rows: int = 20_000, precision: floa
               .withColumn("value", _filled(F.col("e.form"), F.col("h")))
               .select("fold", "e.personal", F.length("before").alias("from"), (F.length("before") + F.length("value")).alias("to"),
                       F.concat("before", "value", F.lit(" "), F.substring("text", F.col("at") + 40, F.lit(40))).alias("text")))
-    found = (placed.withColumn("span", F.explode(_candidates(F.col("text"))))
+    found = (placed.withColumn("span", F.explode(_candidates(F.col("text"), F.array().cast(f"array<{_SPAN}>"))))
              .where((F.col("span.start") < F.col("to")) & (F.col("span.end") > F.col("from"))))
-    features = _features(F.col("text"), F.col("span"))
+    features = _features(_pages(F.col("text")), F.col("span"))
     exact = (F.col("span.start") == F.col("from")) & (F.col("span.end") == F.col("to"))
     rows = found.select(*[c.cast("double").alias(k) for k, c in features.items()], "fold",
                         (exact & (F.col("personal") == 1)).cast("double").alias("label")).cache()
@@ -225,15 +279,13 @@ def find_personal_data(docs: DataFrame, model: ContactModel | None, id_col: str
     rows = rows.withColumn("base", F.array_sort(F.concat(*[ordered(k, F.col(k)) for k in PATTERNS])))
     more = F.expr("cast(array() as array<struct<start:int,kind:int,end:int>>)")
     if model and model.threshold < float("inf"):
-        apart = lambda s: ~F.exists("base", lambda b: (b["start"] <= s["start"]) & (s["end"] <= b["end"]))
-        scored = F.transform(F.filter(_candidates(text), apart), lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), F.struct(*[c.cast("double").alias(k) for k, c in _features(text, s).items()]).alias("f")))
+        scored = _bind(_pages(text), lambda pages: F.transform(_candidates(text, F.col("base")), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), F.struct(*[c.cast("double").alias(k) for k, c in _features(pages, s).items()]).alias("f"))))
         rows = rows.withColumn("scored", scored)
-        chosen = F.expr(f"filter(transform(scored, s -> struct(s.start as start, s.end as end, s.f as f)), "
-                        f"s -> {model.margin.replace('f.', 's.f.')} >= {model.threshold!r})")
+        chosen = F.expr(f"transform(filter(scored, s -> {model.margin.replace('f.', 's.f.')} >= {model.threshold!r}), "
+                        "s -> struct(s.start as start, s.end as end, '' as match))")
         rows = rows.withColumn("chosen", chosen)
-        widest = lambda s: ~F.exists("chosen", lambda c: (c["start"] <= s["start"]) & (s["end"] <= c["end"]) & (c["end"] - c["start"] > s["end"] - s["start"]))
-        more = ordered("contact", F.filter("chosen", widest))
+        more = ordered("contact", _uncovered(F.col("chosen"), F.array().cast(f"array<{_SPAN}>"), by_each_other=True))
     shown = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"])), ",")
     return rows.withColumn("more", more).select(
