@@ -100,6 +100,18 @@ def test_mix_meets_its_targets(spark):
     assert repeat_to_mix(docs.limit(0)).isEmpty()
 
 
+def test_other_points_give_another_sequence(spark, monkeypatch):
+    from tracklift.llm import mixing
+
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"), F.lit(10).cast("long").alias("n"))
+    run = lambda: {r.doc_id: (r.slot, r.taken) for r in mixing.mix_documents(docs, F.col("source"), F.col("n"), [F.col("doc_id")], slots=200).collect()}
+    golden = run()
+    monkeypatch.setattr(mixing, "_GOLDEN", 0.41421356)
+    other = run()
+    assert {i: t for i, (_, t) in golden.items()} == {i: t for i, (_, t) in other.items()}
+    assert sum(golden[i][0] != other[i][0] for i in golden) > 300
+
+
 @pytest.mark.parametrize("slots", [16, 5000])
 def test_small_sources_meet_their_targets_at_any_slot_length(spark, slots):
     from tracklift.llm.mixing import mix_documents, schedule, target_words
@@ -107,8 +119,10 @@ def test_small_sources_meet_their_targets_at_any_slot_length(spark, slots):
     rows = [(i, "hot" if i % 2 else f"s{int((i / 4000) ** 3 * 60)}", 1 + i * 37 % 190) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, n long")
     taken, target = Counter(), {}
-    for r in mix_documents(docs, F.col("source"), F.col("n"), [F.col("doc_id")], slots=slots).collect():
-        assert 0 <= r.taken <= 2 * r.size
+    mixed = mix_documents(docs, F.col("source"), F.col("n"), [F.col("doc_id")], slots=slots).collect()
+    assert len(mixed) == len(rows)
+    for r in mixed:
+        assert 0 <= r.taken <= 2 * r.size and (r.slot is None) == (r.taken == 0)
         taken[r.source] += r.taken
         target[r.source] = r.target
     assert all(abs(taken[s] - target[s]) <= 0.5 for s in target)
@@ -117,6 +131,14 @@ def test_small_sources_meet_their_targets_at_any_slot_length(spark, slots):
     for r in schedule(target_words(sizes), slots).orderBy("slot").collect():
         assert 0 <= r.slot < slots
         parts[r.source].append((r.start, r.stop))
+    # Documents stand in slots of their own source, spread over the whole mix.
+    owner = defaultdict(set)
+    for r in schedule(target_words(sizes), slots).collect():
+        owner[r.slot].add(r.source)
+    assert all(r.source in owner[r.slot] for r in mixed if r.taken)
+    hot = sorted(r.slot for r in mixed if r.taken and r.source == "hot")
+    reach = slots * min(1, sum(r.size for r in mixed if r.source == "hot") / taken["hot"])      # then the source starts over
+    assert all(abs(hot[i * len(hot) // 4] - i * reach / 4) <= max(2, slots / 20) for i in (1, 2, 3))
     for source, p in parts.items():     # no gap and no overlap
         assert [a for a, _ in p] == [0, *(b for _, b in p[:-1])] and p[-1][1] == taken[source]
 

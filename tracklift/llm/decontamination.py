@@ -4,6 +4,9 @@ Texts are compared by their letters and digits in lower case. By the q-gram lemm
 passage of ``m`` characters with at most ``k`` edits still shares ``m - q + 1 - k * q``
 q-grams with the text, all near one diagonal. Shared q-grams are counted in overlapping
 diagonal bands, and only regions that reach the bound are aligned.
+
+Items often open with the same phrase. Q-grams that many passages have are left out of a
+passage's count as far as the bound allows: it falls by one for each, and stays above zero.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from tracklift.llm.words import mix, power_tables, text_slices
 Q = 10
 PIECE = 120                 # long items are searched for in pieces of at least this length
 BLOCK_BYTES = 2 << 20       # benchmark text that is searched for in one pass over the documents
+COMMON = 16                 # q-grams of more pieces than this are left out where possible
+_PAIRS = 1 << 21            # shared q-grams that are counted at a time
 _FILTER_BITS = 23
 _SLICE = 4 << 20
 
@@ -59,6 +64,7 @@ class Passages:
     text: np.ndarray            # all pieces end to end
     start: np.ndarray           # where each piece starts, and the end
     budget: np.ndarray          # edits allowed in each piece
+    bound: np.ndarray           # q-grams that a piece with so many edits still shares
     grams: np.ndarray           # sorted q-gram hashes, with the piece and offset of each
     piece: np.ndarray
     offset: np.ndarray
@@ -80,9 +86,20 @@ class Passages:
         whole = at + Q <= cut[piece + 1]
         order = np.argsort(h[whole], kind="stable")
         grams, at, piece = h[whole][order], at[whole][order], piece[whole][order]
+        budget = np.floor(size * edit_share).astype(np.int64)
+        bound = np.maximum(1, size - Q + 1 - budget * Q)
+        # The most common q-grams of each piece go first, as many as its bound can spare.
+        _, group, count = np.unique(grams, return_inverse=True, return_counts=True)
+        count = count[group]
+        rank = np.empty(len(piece), np.int64)
+        order = np.lexsort((-count, piece))
+        rank[order] = np.arange(len(piece)) - np.searchsorted(piece[order], piece[order])
+        spared = (count > COMMON) & (rank < bound[piece] - 1)
+        bound -= np.bincount(piece[spared], minlength=len(bound))
+        grams, at, piece = grams[~spared], at[~spared], piece[~spared]
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[grams >> np.uint64(64 - _FILTER_BITS)] = True
-        return Passages(names, text, cut, np.floor(size * edit_share).astype(np.int64), grams, piece, at - cut[piece], seen)
+        return Passages(names, text, cut, budget, bound, grams, piece, at - cut[piece], seen)
 
     def regions(self, data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces and text positions where enough q-grams are shared near one diagonal."""
@@ -93,28 +110,38 @@ class Passages:
         row = np.searchsorted(start, hit, "right") - 1
         inside = hit + Q <= start[row + 1]
         hit, low, n = hit[inside], low[inside], n[inside]
-        entry = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]) if len(n) else low, n) + np.arange(n.sum())
+        # Hits are counted in stretches of text that overlap by a whole region.
+        reach = int(np.diff(self.start).max(initial=0) + 2 * self.budget.max(initial=0) + 2)
+        pairs, found, begin = np.cumsum(n), [np.zeros((0, 3), np.int64)], 0
+        while begin < len(hit):
+            stop = int(np.searchsorted(pairs, pairs[begin] - n[begin] + _PAIRS, "right"))
+            stop = min(len(hit), max(stop, int(np.searchsorted(hit, hit[begin] + 2 * reach))))
+            found += self._bands(hit[begin:stop], low[begin:stop], n[begin:stop])
+            begin = stop if stop == len(hit) else int(np.searchsorted(hit, hit[stop] - reach))
+        p, first, inside_at = np.unique(np.concatenate(found), axis=0).T
+        return p, np.stack([first, inside_at], 1)
+
+    def _bands(self, hit: np.ndarray, low: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+        """(piece, where its text may begin, a shared position) of bands that reach the bound."""
+        entry = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
         at, piece = np.repeat(hit, n), self.piece[entry]
         diagonal = at - self.offset[entry] + len(self.text)          # never negative
         width = self.budget[piece] + 1
-        bound = np.diff(self.start) - Q + 1 - self.budget * Q
         found = []
         for shift in (0, 1):         # bands of twice the width, half overlapping
             band = (diagonal // width + shift) // 2
-            key = np.stack([piece, band], 1) if len(piece) else np.zeros((0, 2), np.int64)
             order = np.lexsort((at, band, piece))
-            key, where = key[order], at[order]
+            key, where = np.stack([piece, band], 1)[order], at[order]
             new = np.ones(len(key), bool)
             new[1:] = (key[1:] != key[:-1]).any(axis=1)
             fresh = new.copy()
             fresh[1:] |= where[1:] != where[:-1]                     # a text position counts once
             first = np.flatnonzero(new)
-            count = np.add.reduceat(fresh.astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
-            good = first[count >= np.maximum(1, bound[key[first, 0]])]
+            count = np.add.reduceat(fresh.astype(np.int64), first)
+            good = first[count >= self.bound[key[first, 0]]]
             p, b = key[good, 0], key[good, 1]
             found.append(np.stack([p, (2 * b - shift) * (self.budget[p] + 1) - len(self.text), where[good]], 1))
-        p, begin, inside_at = np.concatenate(found).T
-        return p, np.stack([begin, inside_at], 1)
+        return found
 
     def edits(self, data: np.ndarray, start: np.ndarray, piece: np.ndarray, where: np.ndarray) -> np.ndarray:
         """Fewest edits between each piece and the text near its region, by banded alignment."""

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklift.llm.ranks import hash_bucket, with_running
+from tracklift.llm.ranks import hash_bucket, stored, with_running
+from tracklift.operators.lookup import lookup_join
 
 WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = 0.6180339887498949
@@ -68,26 +69,34 @@ def schedule(sources: DataFrame, slots: int = SLOTS) -> DataFrame:
 
 def mix_documents(docs: DataFrame, source: Column, size: Column, key: list[Column], weights: tuple[int, ...] = (3, 1, 2),
                   share: float = 1.5, slots: int = SLOTS, seed: int = 0) -> DataFrame:
-    """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes.
+    """``docs`` with ``size``, ``source_size``, ``target``, ``taken`` and ``slot``.
 
-    ``size`` is the document's number of words; empty documents are never taken. No
+    ``taken`` is the number of words that the source's slots take from the document, and
+    ``slot`` the slot that the document begins in, its place in the mix; null if nothing is
+    taken. ``size`` is the document's number of words; empty documents are never taken. No
     document is taken more than twice. A null source is a source of its own. ``key`` should
     tell rows apart; rows alike in it are interchangeable. Columns with the added names are
     replaced; all others are kept.
     """
+    named = lambda c: F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit(""))       # null is a name too
     rows = (docs.withColumns({"_source": source, "_size": size, "_order": F.xxhash64(F.lit(seed), *key)})
-            .drop("size", "source_size", "target", "taken"))
+            .drop("size", "source_size", "target", "taken", "slot"))
     sizes = rows.groupBy(F.col("_source").alias("source")).agg(F.sum("_size").alias("source_size"))
     sources = target_words(sizes, weights, share)
-    given = schedule(sources, slots).groupBy(F.col("source").alias("_of")).agg(F.max("stop").alias("_given"))
-    facts = (sources.join(given, F.col("source").eqNullSafe(F.col("_of")), "left")
-             .select(F.col("source").alias("_name"), "source_size", "target", F.coalesce("_given", F.lit(0)).alias("_given")))
+    # Each block of a source's line belongs to one of its slots, by rank.
+    blocks = stored(schedule(sources, slots).withColumn("_name", named(F.col("source"))).select(
+        "_name", F.expr("row_number() over (partition by _name order by start, slot) - 1").alias("_block"), "slot", "start", "stop"))
+    given = blocks.groupBy("_name").agg(F.max("stop").alias("_given"), F.count("*").alias("_blocks"))
+    facts = sources.select(named(F.col("source")).alias("_name"), "source_size", "target").join(given, "_name", "left").fillna(0, ["_given", "_blocks"])
     line = with_running(rows, ["_source"], hash_bucket(F.col("_order")), [F.col("_order")], _begin=F.col("_size"))
-    line = line.join(F.broadcast(facts), F.col("_source").eqNullSafe(F.col("_name"))).withColumn("_end", F.col("_begin") + F.col("_size"))
+    line = lookup_join(line.withColumn("_name", named(F.col("_source"))), stored(facts), "_name").withColumn("_end", F.col("_begin") + F.col("_size"))
     # Words taken from the line before a position, on the first and on the second way along it.
     before = lambda at: F.least(F.col(at), F.col("_given")) + F.least(F.col(at), F.greatest(F.lit(0), F.col("_given") - F.col("source_size")))
-    return (line.withColumns({"size": F.col("_size"), "taken": before("_end") - before("_begin")})
-            .drop("_source", "_size", "_order", "_begin", "_end", "_name", "_given"))
+    line = line.withColumns({"size": F.col("_size"), "taken": before("_end") - before("_begin")})
+    # Block b ends at (b + 1) * given / blocks, rounded down, so this is the block that holds the first word.
+    place = line.withColumn("_block", F.when(F.col("taken") > 0, F.expr("((_begin + 1) * _blocks - 1) div _given")).cast("int"))
+    return (place.join(blocks.select("_name", "_block", "slot"), ["_name", "_block"], "left")
+            .drop("_source", "_size", "_order", "_begin", "_end", "_name", "_given", "_blocks", "_block"))
 
 
 def repeat_to_mix(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -74,7 +74,7 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
     rows = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n"),
                               F.crc32("text").alias("crc")))
     return mix_documents(rows, F.col("source"), F.col("n"), [F.col("doc_id"), F.col("crc")]).select(
-        "doc_id", "size", "source_size", "target", "taken")
+        "doc_id", "size", "source_size", "target", "taken", "slot")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
