@@ -6,7 +6,7 @@ q-grams with the text, all near one diagonal. Shared q-grams are counted in over
 diagonal bands, and only regions that reach the bound are aligned.
 
 Items often open with the same phrase. Q-grams that many passages have are left out of a
-passage's count as far as the bound allows: it falls by one for each, and stays above zero.
+passage's count as far as the bound allows: it falls by one for each, down to ``SPARE``.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ Q = 10
 PIECE = 120                 # long items are searched for in pieces of at least this length
 BLOCK_BYTES = 2 << 20       # benchmark text that is searched for in one pass over the documents
 COMMON = 16                 # q-grams of more pieces than this are left out where possible
+SPARE = 8                   # shared q-grams that a region has at least, if its piece allows it
 _PAIRS = 1 << 21            # shared q-grams that are counted at a time
 _FILTER_BITS = 23
 _SLICE = 4 << 20
@@ -94,7 +95,7 @@ class Passages:
         rank = np.empty(len(piece), np.int64)
         order = np.lexsort((-count, piece))
         rank[order] = np.arange(len(piece)) - np.searchsorted(piece[order], piece[order])
-        spared = (count > COMMON) & (rank < bound[piece] - 1)
+        spared = (count > COMMON) & (rank < bound[piece] - SPARE)
         bound -= np.bincount(piece[spared], minlength=len(bound))
         grams, at, piece = grams[~spared], at[~spared], piece[~spared]
         seen = np.zeros(1 << _FILTER_BITS, bool)
