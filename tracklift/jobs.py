@@ -513,3 +513,8 @@ def duplicate_roots(spark: SparkSession, root: str, settings: Settings = DEFAULT
     target = F.when(F.col("resolution") == "DUPLICATE", F.col("dup_id").try_cast("bigint"))
     bugs = _accepted(spark, root, settings).select(F.col("file_id").alias("bug_id"), target.alias("dup_id"))
     return reports.duplicate_roots(bugs, output_path(spark, root, "duplicate_roots", "rounds"))
+
+
+def redirect_map(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The issue that holds each old bug, beside the one that its recorded redirects lead to."""
+    return reports.redirect_map(load(spark, root, "live_issues"), load(spark, root, "short_links"), settings)
