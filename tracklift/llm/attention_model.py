@@ -1,15 +1,20 @@
 """A small causal self-attention language model over subword ids, in numpy.
 
-One attention layer reads a window of subwords and predicts the next one. Its projections
-act on single subwords, so they are stored as one table of vectors each. The most frequent
-subwords have an output of their own; the rest share one, split by their frequency. The
-last subword of a word has an id of its own, so a word's subwords also say where it ends.
+One attention layer reads a window of subwords and predicts the next one. Every subword of
+the vocabulary can occur; the most frequent ones have a vector each, the others share one.
+The output has two levels: first a class, which is a very frequent subword or a group of
+less frequent ones, then the member of the group. The last subword of a word has an id of
+its own, so a word's subwords also say where it ends.
+
+All weights are rows of one table, so models trained on parts of a corpus are joined by
+averaging each row over those that learned it.
 """
 
 from __future__ import annotations
 
 import base64
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -17,26 +22,42 @@ import numpy as np
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW = 32         # subwords that a prediction can look back on, itself included
 STRIDE = 16         # subwords that each window scores
-WIDTH = 32
-FREQUENT = 190
-MERGES = 500        # the vocabulary's most frequent subwords in use
-_BATCH = 64        # windows scored at a time
+WIDTH = 32          # the last place of a hidden vector is always 1, so weights there are biases
+SINGLE = 94         # subwords that are a class of their own
+GROUPS = 32         # classes with members
+MEMBERS = 128
+KNOWN = SINGLE + GROUPS * MEMBERS
+END, START = KNOWN + 1, KNOWN + 2       # symbols; 0 is any other subword
+_CLASSES = SINGLE + GROUPS + 2
+_BATCH = 64         # windows scored at a time
+_TRAINED = 64       # windows in a training step
+
+# Rows of the weight table.
+_SIZES = {"own": START + 1, "query": WIDTH, "key": WIDTH, "value": WIDTH, "classes": _CLASSES,
+          "members": GROUPS * MEMBERS, "distance": 1}
+_ENDS = dict(zip(_SIZES, np.cumsum(list(_SIZES.values())).tolist()))
+ROWS = sum(_SIZES.values())
+
+_CLASS_OF = np.concatenate([[_CLASSES - 2], np.arange(SINGLE), SINGLE + np.arange(GROUPS * MEMBERS) // MEMBERS, [_CLASSES - 1, 0]])
+_ONES = np.ones(_CLASSES, np.float32)
+_GAP = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)     # how far back each place is
+_PAST = np.tri(WINDOW, dtype=np.float32)
 
 
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes):
     import tiktoken
 
-    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()[:MERGES])}
-    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), table[b"\n"], len(table)
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}), table[b"\n"]
 
 
 def subwords(ranks: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Subword ids of all words end to end, and each word's start and the end."""
-    encoding, newline, _ = _encoding(ranks)
-    ids = np.array(encoding.encode_ordinary(b"\n".join([*words, b""]).decode("utf-8", "replace")), np.int64)
+    encoding, newline = _encoding(ranks)
+    ids = encoding.encode_to_numpy(b"\n".join([*words, b""]).decode("utf-8", "replace")).astype(np.int64)
     ends = np.flatnonzero(ids == newline)
-    if len(ends) == len(words):
+    if len(ends) == len(words) and len(ids) == (ends[-1] + 1 if len(ends) else 0):
         sizes = np.diff(ends, prepend=-1) - 1
         ids = np.delete(ids, ends)
     else:       # an unusual blank inside a word swallowed a line break
@@ -49,119 +70,177 @@ def subwords(ranks: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return ids, start
 
 
+def _sums(values: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct indices and the sum of the rows of each."""
+    order = np.argsort(index, kind="stable")
+    some, first = np.unique(index[order], return_index=True)
+    return some, np.add.reduceat(values[order], first, axis=0)
+
+
 @dataclass
 class AttentionModel:
-    """Classes: 0 is any rare subword, then the frequent ones, then the end of a text."""
-
     ranks: bytes
-    class_of: np.ndarray            # class of each subword id
-    rare_log: np.ndarray            # natural log of each id's share of class 0, 0 for frequent ids
-    weights: dict[str, np.ndarray]
-
-    @property
-    def end(self) -> int:
-        return FREQUENT + 1
+    symbol_of: np.ndarray           # symbol of each subword id
+    rare_log: np.ndarray            # natural log of each id's share of symbol 0, 0 for known ids
+    weights: np.ndarray             # ROWS vectors
+    squares: np.ndarray             # sums of squared gradients, which slow down later steps
+    uses: np.ndarray = field(default_factory=lambda: np.zeros(ROWS))    # how often a row was trained
 
     @staticmethod
-    def fit(ranks: bytes, texts: list[list[bytes]], steps: int = 3000, seed: int = 7) -> "AttentionModel":
-        """Train on texts given as lists of words."""
-        size = 2 * _encoding(ranks)[2]
-        ids, start = subwords(ranks, [w for t in texts for w in t])
-        count = np.bincount(ids, minlength=size)
-        frequent = np.argsort(-count, kind="stable")[:FREQUENT]
-        class_of = np.zeros(size, np.int64)
-        class_of[frequent] = np.arange(1, FREQUENT + 1)
-        rare = np.where(class_of == 0, count + 1.0, 0.0)
-        rare_log = np.where(class_of == 0, np.log(np.maximum(rare, 1) / rare.sum()), 0.0)
-        rng = np.random.default_rng(seed)
-        table = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        symbols = FREQUENT + 3          # with the start of a text
-        model = AttentionModel(ranks, class_of, rare_log, {
-            "query": table(symbols, WIDTH), "key": table(symbols, WIDTH), "value": table(symbols, WIDTH),
-            "own": table(symbols, WIDTH), "distance": np.zeros(WINDOW, np.float32),
-            "out": table(WIDTH, FREQUENT + 2), "bias": np.zeros(FREQUENT + 2, np.float32)})
-        ends = start[np.cumsum([0, *map(len, texts)])]
-        parts = [np.r_[FREQUENT + 2, class_of[ids[a:b]], FREQUENT + 1] for a, b in zip(ends[:-1], ends[1:])]
-        stream = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-        if len(stream) > WINDOW + 1:
-            model._train(stream, steps, rng)
+    def new(ranks: bytes, counts: dict[int, int], seed: int = 7) -> "AttentionModel":
+        """An untrained model for texts in which subwords occur ``counts`` times."""
+        count = np.zeros(2 * _encoding(ranks)[0].n_vocab, np.int64)
+        count[list(counts)] = list(counts.values())
+        known = np.argsort(-count, kind="stable")[:KNOWN]
+        symbol_of = np.zeros(len(count), np.int64)
+        symbol_of[known] = np.arange(1, len(known) + 1)
+        rare = np.where(symbol_of == 0, count + 1.0, 0.0)
+        rare_log = np.where(symbol_of == 0, np.log(np.maximum(rare, 1) / max(1, rare.sum())), 0.0)
+        weights = np.random.default_rng(seed).normal(0, 0.1, (ROWS, WIDTH)).astype(np.float32)
+        model = AttentionModel(ranks, symbol_of, rare_log, weights, np.full((ROWS, WIDTH), 1e-6, np.float32))
+        model.part("distance")[:] = 0
+        # Outputs start from the plain shares.
+        shares = np.append(count[known], np.zeros(KNOWN - len(known))) + 0.5
+        classes = np.bincount(_CLASS_OF[1:KNOWN + 1], shares, _CLASSES) + 0.5
+        model.part("classes")[:, -1] = np.log(classes / classes.sum())
+        model.part("members")[:, -1] = np.log(shares[SINGLE:] / classes[_CLASS_OF[SINGLE + 1:KNOWN + 1]])
         return model
 
-    def _train(self, stream: np.ndarray, steps: int, rng: np.random.Generator) -> None:
-        w = self.weights
-        first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-        gap = np.arange(WINDOW)[:, None] - np.arange(WINDOW)
-        future, near = gap < 0, np.maximum(gap, 0)
-        symbols = len(w["own"])
-        for step in range(1, steps + 1):
-            at = rng.integers(0, len(stream) - WINDOW, 64)[:, None] + np.arange(WINDOW + 1)
-            seen, wanted = stream[at[:, :-1]], stream[at[:, 1:]]
-            q, k, v = w["query"][seen], w["key"][seen], w["value"][seen]
-            raw = q @ k.transpose(0, 2, 1) / np.sqrt(WIDTH) + w["distance"][near]
-            a = np.exp(np.where(future, -np.inf, raw))
-            a /= a.sum(-1, keepdims=True)
-            h = np.tanh(w["own"][seen] + a @ v).reshape(-1, WIDTH)
-            p = np.exp(h @ w["out"] + w["bias"])
+    def part(self, name: str, of: np.ndarray | None = None) -> np.ndarray:
+        """The rows called ``name`` of the weights, or of a table like them."""
+        return (self.weights if of is None else of)[_ENDS[name] - _SIZES[name]:_ENDS[name]]
+
+    def _step(self, name: str, rows, gradient: np.ndarray, rate: float, uses) -> None:
+        squares = self.part(name, self.squares)
+        squares[rows] += gradient * gradient
+        self.part(name)[rows] -= rate * gradient / np.sqrt(squares[rows])
+        self.part(name, self.uses)[rows] += uses
+
+    def train(self, symbols: np.ndarray, rate: float = 0.2, seed: int = 7) -> None:
+        """Learn to predict every symbol of a stream of texts once; each text begins with ``START``."""
+        n = (len(symbols) - 1) // WINDOW
+        order = np.random.default_rng(seed).permutation(n) * WINDOW
+        for i in range(0, n, _TRAINED):
+            at = order[i:i + _TRAINED, None] + np.arange(WINDOW + 1)
+            self._learn(symbols[at[:, :-1]], symbols[at[:, 1:]].ravel(), rate)
+
+    def _learn(self, seen: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+        query, key, value = self.part("query"), self.part("key"), self.part("value")
+        own = self.part("own")[seen]
+        flat = own.reshape(-1, WIDTH)
+        q, k, v = ((flat @ w).reshape(own.shape) for w in (query, key, value))
+        scale = np.float32(1 / np.sqrt(WIDTH))
+        a = q @ k.transpose(0, 2, 1)
+        a *= scale
+        a += self.part("distance")[0][_GAP]
+        np.exp(a, out=a)
+        a *= _PAST
+        a /= (a @ _ONES[:WINDOW])[:, :, None]
+        h = np.tanh(own + a @ v).reshape(-1, WIDTH)
+        h[:, -1] = 1
+        real = wanted != START              # where the next text starts is not predicted
+        share = np.float32(1 / max(1, real.sum()))
+        classes, target = self.part("classes"), _CLASS_OF[wanted]
+        p = h @ classes.T
+        np.exp(p, out=p)
+        p *= (real * share / (p @ _ONES))[:, None]
+        p[np.arange(len(p)), target] -= real * share
+        dh = p @ classes
+        self._step("classes", slice(None), p.T @ h, rate, len(seen))
+        for group, rows in _by_group(wanted):
+            inside = slice(group * MEMBERS, (group + 1) * MEMBERS)
+            members, mine = self.part("members")[inside], h[rows]
+            p = np.exp(mine @ members.T)
             p /= p.sum(-1, keepdims=True)
-            real = wanted.ravel() <= self.end           # the start of the next text is not predicted
-            p[np.arange(len(p)), np.minimum(wanted.ravel(), self.end)] -= 1
-            p *= (real / real.sum())[:, None].astype(np.float32)
-            dh = ((p @ w["out"].T) * (1 - h * h)).reshape(q.shape)
-            da = dh @ v.transpose(0, 2, 1)
-            ds = a * (da - (da * a).sum(-1, keepdims=True))
-            one_hot = np.zeros((symbols, seen.size), np.float32)
-            one_hot[seen.ravel(), np.arange(seen.size)] = 1
-            back = lambda g: one_hot @ g.reshape(-1, WIDTH)
-            grads = {"query": back(ds @ k) / np.sqrt(WIDTH), "key": back(ds.transpose(0, 2, 1) @ q) / np.sqrt(WIDTH),
-                     "value": back(a.transpose(0, 2, 1) @ dh), "own": back(dh),
-                     "distance": np.bincount(near.ravel(), ds.sum(0).ravel(), WINDOW), "out": h.T @ p, "bias": p.sum(0)}
-            rate = 0.01 * min(1, step / 50) * (1 - 0.95 * step / steps)
-            for name, g in grads.items():       # Adam
-                first[name] += 0.1 * (g - first[name])
-                second[name] += 0.01 * (g * g - second[name])
-                w[name] -= (rate * (first[name] / (1 - 0.9 ** step)) / (np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
-
-    def log_probabilities(self, classes: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of each class given those before it in its text.
-
-        ``start`` holds where each text starts in ``classes``, and the end. Windows overlap,
-        so each class is scored once and still sees at least ``WINDOW - STRIDE`` before it.
+            p[np.arange(len(rows)), wanted[rows] - SINGLE - 1 - group * MEMBERS] -= 1
+            p *= share
+            dh[rows] += p @ members
+            self._step("members", inside, p.T @ mine, rate, len(rows))
+        dh *= 1 - h * h                     # nothing for the last place, which is always 1
+        dh = dh.reshape(own.shape)
+        da = dh @ v.transpose(0, 2, 1)
+        ds = a * (da - np.einsum("bij,bij->bi", da, a)[:, :, None])
+        dq, dk, dv = (ds @ k) * scale, (ds.transpose(0, 2, 1) @ q) * scale, a.transpose(0, 2, 1) @ dh
+        back = dh.reshape(-1, WIDTH).copy()
+        parts = [("query", dq), ("key", dk), ("value", dv)]
+        for name, d in parts:
+            back += d.reshape(-1, WIDTH) @ self.part(name).T
+        for name, d in parts:
+            self._step(name, slice(None), flat.T @ d.reshape(-1, WIDTH), rate, len(seen))
+        by_gap = np.bincount(_GAP.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32)
+        self._step("distance", slice(None), by_gap[None], rate, len(seen))
+        some, sums = _sums(back, seen.ravel())
+        self._step("own", some, sums, rate, 1)
+
+    def log_probabilities(self, symbols: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Natural log of the probability of each symbol given those before it in its text.
+
+        ``start`` holds where each text starts in ``symbols``, and the end. Windows overlap,
+        so each symbol is scored once and still sees at least ``WINDOW - STRIDE`` before it.
         """
-        w = self.weights
-        out = np.zeros(len(classes), np.float32)
+        out = np.zeros(len(symbols), np.float32)
         sizes = np.diff(start)
         n = -(-sizes // STRIDE)
         of = np.repeat(np.arange(len(n)), n)
         begin = start[of] + STRIDE * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
         lanes, past = np.arange(WINDOW), WINDOW - STRIDE
         gap = np.arange(past, WINDOW)[:, None] - lanes
-        distance = np.where(gap < 0, -np.inf, w["distance"][np.maximum(gap, 0)]).astype(np.float32)
-        query = w["query"] / np.float32(np.sqrt(WIDTH))
-        last = np.vstack([w["out"], w["bias"]])         # the bias meets a constant 1
+        distance = np.where(gap < 0, -np.inf, self.part("distance")[0][np.maximum(gap, 0)]).astype(np.float32)
+        table = self.part("own")
+        query, key, value = (table @ self.part(w) for w in ("query", "key", "value"))
+        query /= np.float32(np.sqrt(WIDTH))
+        classes = np.ascontiguousarray(self.part("classes").T)
         # Buffers are kept between batches: fresh memory costs more than the arithmetic.
-        hidden = np.ones((_BATCH * STRIDE, WIDTH + 1), np.float32)
-        scores = np.empty((_BATCH * STRIDE, last.shape[1]), np.float32)
+        hidden = np.empty((_BATCH * STRIDE, WIDTH), np.float32)
+        scores = np.empty((_BATCH * STRIDE, _CLASSES), np.float32)
         mixed = np.empty((_BATCH, STRIDE, WIDTH), np.float32)
-        ones, row = np.ones(last.shape[1], np.float32), np.arange(len(scores))
+        ones, row = _ONES, np.arange(len(scores))
+        waiting, kept = [], 0               # predictions whose member is still to be scored
         for i in range(0, len(begin), _BATCH):
             b, text = begin[i:i + _BATCH], of[i:i + _BATCH]
             n = len(b)
             at = b[:, None] - 1 - past + lanes
             before = at - start[text][:, None]          # -1 stands for the start of the text
-            seen = np.where(before >= 0, classes.take(at, mode="clip"), FREQUENT + 2)
+            seen = np.where(before >= 0, symbols.take(at, mode="clip"), START)
             own = seen[:, past:]
-            a = np.matmul(query.take(own, 0), w["key"].take(seen, 0).transpose(0, 2, 1))
+            a = np.matmul(query.take(own, 0), key.take(seen, 0).transpose(0, 2, 1))
             a += distance
             np.exp(a, out=a)
             a *= (before >= -1)[:, None, :]
-            h = np.matmul(a, w["value"].take(seen, 0), out=mixed[:n])
+            h = np.matmul(a, value.take(seen, 0), out=mixed[:n])
             h /= (a @ ones[:WINDOW])[:, :, None]
-            h += w["own"].take(own, 0)
-            np.tanh(h.reshape(-1, WIDTH), out=hidden[:n * STRIDE, :WIDTH])
-            s = np.matmul(hidden[:n * STRIDE], last, out=scores[:n * STRIDE])
-            target = b[:, None] + np.arange(STRIDE)
-            real = target < start[text + 1][:, None]
-            chosen = s[row[:len(s)], classes.take(target, mode="clip").ravel()]
+            h += table.take(own, 0)
+            h = np.tanh(h.reshape(-1, WIDTH), out=hidden[:n * STRIDE])
+            h[:, -1] = 1
+            s = np.matmul(h, classes, out=scores[:n * STRIDE])
+            target = (b[:, None] + np.arange(STRIDE)).ravel()
+            real = target < np.repeat(start[text + 1], STRIDE)
+            wanted = symbols.take(target, mode="clip")
+            chosen = s[row[:len(s)], _CLASS_OF[wanted]]
             np.exp(s, out=s)
-            out[target[real]] = (chosen - np.log(s @ ones))[real.ravel()]
+            out[target[real]] = (chosen - np.log(s @ ones))[real]
+            grouped = np.flatnonzero(real & (wanted > SINGLE) & (wanted <= KNOWN))
+            waiting.append((h[grouped], target[grouped]))
+            kept += len(grouped)
+            if kept > 1 << 15 or i + _BATCH >= len(begin):
+                h, target = map(np.concatenate, zip(*waiting))
+                out[target] += self._member_logs(h, symbols[target])
+                waiting, kept = [], 0
         return out
+
+    def _member_logs(self, hidden: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(wanted), np.float32)
+        for group, rows in _by_group(wanted):
+            s = hidden[rows] @ self.part("members")[group * MEMBERS:(group + 1) * MEMBERS].T
+            chosen = s[np.arange(len(rows)), wanted[rows] - SINGLE - 1 - group * MEMBERS]
+            out[rows] = chosen - np.log(np.exp(s).sum(-1))
+        return out
+
+
+def _by_group(wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group of subwords with the places where one of its members is wanted."""
+    places = np.flatnonzero((wanted > SINGLE) & (wanted <= KNOWN))
+    group = (wanted[places] - SINGLE - 1) // MEMBERS
+    order = np.argsort(group, kind="stable")
+    some, first = np.unique(group[order], return_index=True)
+    return zip(some.tolist(), np.split(places[order], first[1:]))
