@@ -3,7 +3,8 @@
 Long base64 and hex runs are common and mostly harmless, so a run is reported as key
 material only if it decodes and the bytes parse: a private key whose nested DER lengths
 add up, an OpenSSH key whose length-prefixed fields follow its magic string, or a signed
-token whose header is JSON that names an algorithm.
+token whose header is JSON that names an algorithm. A key file that was encoded once more, as
+configuration stores do, is decoded twice.
 """
 
 from __future__ import annotations
@@ -33,6 +34,13 @@ _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40}?)PRIVATE KEY-----((?:[A-Za-z0
 _BASE64_RUN = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[nrt])|(?<=\\[nrt]))[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 
+# How the opening of a key file looks in base64, by the bytes before it modulo 3, and in hex.
+_OPENING = b"-----BEGIN"
+_LEAD = [base64.b64encode(b"\0" * k + b"-")[:-(-8 * k // 6)].decode() for k in range(3)]
+_OPENINGS = [base64.b64encode(b"\0" * k + _OPENING)[-(-8 * k // 6):(k + len(_OPENING)) * 8 // 6].decode() for k in range(3)]
+_WRAPPED = re.compile("|".join("(" + f"{_BREAK}*+".join(f"[{c}{c.upper()}]" if o == _OPENING.hex() else c for c in o) + ")"
+                               for o in [*_OPENINGS, _OPENING.hex()]))
+
 # Order of kinds that start at the same place.
 KINDS = ("assign", "access", "hex", "key", "signed_token")
 
@@ -132,6 +140,30 @@ def _key_over_lines(text: str, start: int) -> int:
     return found.end() if found and _is_key(_decoded(re.sub(_BREAK, "", found[0]))) else -1
 
 
+def _wrapped_keys(text: str) -> Iterator[Span]:
+    """Key files in armour that were encoded once more in base64 or hex, also over several lines.
+
+    Each is read up to where the next one opens, so the work stays in proportion to the text.
+    """
+    openings = list(_WRAPPED.finditer(text))
+    for found, stop in zip(openings, [m.start() for m in openings[1:]] + [len(text)]):
+        shift = found.lastindex - 1
+        is_hex = shift == 3
+        letter = "[0-9A-Fa-f]" if is_hex else "[A-Za-z0-9+/_-]"
+        run = re.compile(rf"(?:{letter}|{_BREAK})++").match(text, found.start(), stop)
+        letters = re.sub(_BREAK, "", run[0])
+        if is_hex:
+            lead, file = "", bytes.fromhex(letters[:len(letters) // 2 * 2])
+        else:
+            lead = _LEAD[shift]
+            letters = letters[:len(letters) - ((len(lead) + len(letters)) % 4 == 1)]
+            file = _decoded(lead + letters)
+        armour = _ARMOUR.match(file.decode("latin-1"), 0 if is_hex else shift)
+        if armour and _is_key(_decoded(re.sub(_BREAK, "", armour[2]))):
+            used = 2 * armour.end() if is_hex else -(-8 * armour.end() // 6) - len(lead)
+            yield "key", found.start(), re.compile(rf"{letter}(?:{_BREAK}*+{letter}){{{used - 1}}}").match(text, found.start()).end()
+
+
 def is_signed_token(header: str) -> bool:
     """Whether the first part of a dotted token decodes to JSON that names an algorithm."""
     try:
@@ -154,6 +186,8 @@ def confirmed_spans(text: str) -> list[Span]:
             if end > 0:
                 found.append(("key", m.start(), end))
     found += [("key", *m.span()) for m in _HEX_RUN.finditer(text) if m[0].startswith("30") and _is_key(bytes.fromhex(m[0]))]
+    if any(dashes in text for dashes in ("LS0t", "tLS0", "0tLS", "2d2d", "2D2D")):
+        found += _wrapped_keys(text)
     kept, reach = [], -1
     for span in sorted(found, key=lambda s: (s[1], -s[2])):     # a key in armour is reported once
         if span[2] > reach:
