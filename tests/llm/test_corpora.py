@@ -1,8 +1,10 @@
 """Operators that relate documents to each other, and the pipeline built from them."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,18 @@ def test_near_duplicates_lose_no_link(spark, monkeypatch, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in groups_by_comparison(rows)})
 
 
+def test_near_copies_do_not_meet_in_pairs():
+    from tracklift.llm.near_duplicates import similar_links
+
+    rng = np.random.default_rng(5)
+    sets = np.tile(rng.integers(1, 2**62, 150, dtype=np.uint64), (8000, 1))
+    sets[np.arange(8000), rng.integers(0, 150, 8000)] = rng.integers(1, 2**62, 8000, dtype=np.uint64)
+    began = time.process_time()
+    left, _ = similar_links(np.arange(8000), sets.ravel(), np.arange(8001) * 150, np.zeros(8000, bool))
+    assert len(left) == 7999
+    assert time.process_time() - began < 10
+
+
 def test_near_duplicates_of_nothing(spark):
     from tracklift.llm.near_duplicates import group_near_duplicates
 

@@ -99,39 +99,48 @@ def signatures(shingles: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
-def similar_links(keys: np.ndarray, shingles: np.ndarray, start: np.ndarray, side: np.ndarray) -> tuple[list, list]:
+def similar_links(keys: np.ndarray, shingles: np.ndarray, start: np.ndarray, side: np.ndarray,
+                  group: np.ndarray | None = None) -> tuple[list, list]:
     """Links that join sets of similarity 0.8 or more into groups, leaving out redundant ones.
 
     ``side`` splits the sets in two; pairs within side 0 or within side 1 are left out if
-    both sides have members, since another group compares those.
+    both sides have members, since another group compares those. Sets with the same number
+    in ``group`` are known to be connected. Sets that have most in common with the others
+    come first: they collect their near copies, which then need no comparison.
     """
     number, where = distinct(shingles)
     frequency = np.bincount(number, minlength=len(where))
-    owner = np.repeat(np.arange(len(keys)), np.diff(start))
+    sizes, both = np.diff(start), side.any() and not side.all()
+    owner = np.repeat(np.arange(len(keys)), sizes)
     shared = frequency[number] > 1
     number, owner = number[shared], owner[shared]
-    order = np.argsort(number, kind="stable")
-    posting, begin = owner[order], np.concatenate([[0], np.cumsum(np.bincount(number, minlength=len(where)))])
-    mine = np.searchsorted(owner, np.arange(len(keys) + 1))
-    sizes, both = np.diff(start), side.any() and not side.all()
-    group = np.arange(len(keys))
+    begin = np.searchsorted(owner, np.arange(len(keys) + 1))
+    usable = np.diff(begin)             # shingles that any other set has
+    central = np.bincount(owner, frequency[number], minlength=len(keys)) ** 2 / np.maximum(sizes, 1)
+    waiting = np.flatnonzero((5 * usable >= 4 * sizes) & (sizes > 0))
+    waiting = waiting[np.argsort(-central[waiting], kind="stable")]
+    group = np.arange(len(keys)) if group is None else np.unique(group, return_inverse=True)[1]
+    marked = np.zeros(len(where), bool)
     left, right = [], []
-    for i in range(len(keys)):
-        f = number[mine[i]:mine[i + 1]]
-        if 5 * len(f) < 4 * sizes[i]:       # too few shingles that anyone else has
-            continue
-        lengths = begin[f + 1] - begin[f]
-        entries = np.repeat(begin[f] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        common = np.bincount(posting[entries], minlength=len(keys))
-        found = 5 * common >= 4 * (sizes + sizes[i] - common)
-        found &= group != group[i]
+    for turn, i in enumerate(waiting):
+        others = waiting[turn + 1:]
+        fits = (group[others] != group[i]) & (9 * np.minimum(usable[others], usable[i]) >= 4 * (sizes[others] + sizes[i]))
         if both:
-            found &= side != side[i]
-        for j in np.flatnonzero(found):
-            if group[j] != group[i]:
-                left.append(keys[i])
-                right.append(keys[j])
-                group[group == group[j]] = group[i]
+            fits &= side[others] != side[i]
+        others = others[fits]
+        if not len(others):
+            continue
+        mine = number[begin[i]:begin[i + 1]]
+        marked[mine] = True
+        first = np.cumsum(usable[others]) - usable[others]
+        entries = np.repeat(begin[others] - first, usable[others]) + np.arange(usable[others].sum())
+        common = np.add.reduceat(marked[number[entries]], first, dtype=np.int64)
+        marked[mine] = False
+        similar = others[9 * common >= 4 * (sizes[others] + sizes[i])]
+        joined, at = np.unique(group[similar], return_index=True)
+        left += [keys[i]] * len(at)
+        right += list(keys[similar[at]])
+        group[np.isin(group, joined)] = group[i]
     return left, right
 
 
