@@ -106,6 +106,22 @@ class AttentionModel:
         model.part("members")[:, -1] = np.log(shares[SINGLE:] / classes[_CLASS_OF[SINGLE + 1:KNOWN + 1]])
         return model
 
+    @staticmethod
+    def fit(ranks: bytes, texts: list[list[bytes]], steps: int = 1) -> "AttentionModel":
+        """A model for a few texts at hand, each a list of words, learned in ``steps`` passes."""
+        spelled = [subwords(ranks, words)[0] for words in texts]
+        some, counts = np.unique(np.concatenate(spelled), return_counts=True)
+        model = AttentionModel.new(ranks, dict(zip(some.tolist(), counts.tolist())))
+        stream = np.concatenate([part for ids in spelled for part in ([START], model.symbol_of[ids], [END])])
+        for turn in range(steps):
+            model.train(stream, seed=turn)
+        return model
+
+    @property
+    def end(self) -> int:
+        """The symbol for the end of a text; those of subwords are below it."""
+        return END
+
     def part(self, name: str, of: np.ndarray | None = None) -> np.ndarray:
         """The rows called ``name`` of the weights, or of a table like them."""
         return (self.weights if of is None else of)[_ENDS[name] - _SIZES[name]:_ENDS[name]]
