@@ -61,6 +61,22 @@ def test_near_duplicates_lose_no_link(spark, monkeypatch, block):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({c for _, _, c in groups_by_comparison(rows)})
 
 
+@pytest.mark.parametrize("copies", [2, 20])
+def test_a_shared_phrase_makes_no_family(spark, monkeypatch, copies):
+    from tracklift.llm import near_duplicates
+
+    families, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda rows, described, found: families.append(found) or links(rows, described, found))
+    # Each text has a phrase in common with the next one, and copies with another last word.
+    words = [[f"w{i}x{j}" for j in range(90)] for i in range(12)]
+    for one, other in zip(words, words[1:]):
+        other[:8] = one[40:48]
+    rows = [(100 * i + c, " ".join([*w, f"end{c}"])) for i, w in enumerate(words) for c in range(copies)]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 100 for i, _ in rows}
+    assert [r["count"] for r in families[0].groupBy("group").count().collect()] == [copies] * 12
+
+
 def test_near_copies_do_not_meet_in_pairs():
     from tracklift.llm.near_duplicates import similar_links
 

@@ -7,9 +7,9 @@ of which spoils one partition, so their contents agree on all the others. The ha
 partition's content is a signature: similar sets share many of them, and a set that shares
 too few with all others has no partner and drops out.
 
-Sets that share signatures form families. Only within a family are shingles compared, by
-counting exact intersections; a large family is cut into blocks, and every pair of blocks
-is a group of bounded size. Texts with equal sets count as one throughout, and only the
+Sets that share enough signatures form families; a phrase that many texts have in common is
+not enough. Only within a family are shingles compared, by counting exact intersections; a
+large family is cut into blocks, and every pair of blocks is a group of bounded size. Texts with equal sets count as one throughout, and only the
 links that join groups are written, never all pairs.
 """
 
@@ -28,6 +28,7 @@ from tracklift.llm.words import Words, distinct, mix, power_tables, split_words,
 SHINGLE = 5
 SMALLEST_BAND = 64
 GROUP_SHINGLES = 1 << 21        # shingles of a block of a family
+FEW_SETS = 16                   # sets with a signature that are still counted pair by pair
 FILTER_BITS = 26
 _SLICE = 4 << 20
 
@@ -200,13 +201,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pa.record_batch([pa.array(sig[once]), pa.array(keys[of[once]]), pa.array(need[once].astype(np.int32))], ["sig", "key", "need"])
 
     described = stored(rows.mapInArrow(describe, f"id {kind}, n long, key long"))
-    signed = rows.select("text").mapInArrow(sign, "sig long, key long, need int")
-    bucket = Window.partitionBy("sig")
-    shared = stored(signed.withColumns({"low": F.min("key").over(bucket), "high": F.max("key").over(bucket)})
-                    .where("low != high").select("sig", "key", "need").distinct())
-    partnered = shared.groupBy("key", "need").count().where("count >= abs(need)").select("key", "need")
-    stars = shared.join(partnered, ["key", "need"]).select("key", F.min("key").over(bucket).alias("low"))
-    families = connected(stars.select(F.col("low").alias("a"), F.col("key").alias("b")))
+    families = _families(rows.select("text").mapInArrow(sign, "sig long, key long, need int"))
     links = _links(rows, described, families)
     groups = connected(links)
 
@@ -218,6 +213,29 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _families(signed: DataFrame) -> DataFrame:
+    """(``node``, ``group``) for the sets that may have a partner; similar sets are in one group.
+
+    Each set leaves out half as many signatures as it must share, the most frequent ones. Two
+    similar sets still share the other half. Pairs are counted over signatures of few sets,
+    and a pair with too small a count is not linked. A signature of many sets links them all.
+    """
+    bucket, own = Window.partitionBy("sig"), Window.partitionBy("key", "need")
+    shared = stored(signed.withColumns({"low": F.min("key").over(bucket), "high": F.max("key").over(bucket), "uses": F.count("*").over(bucket)})
+                    .where("low != high").select("sig", "key", "need", "uses").distinct())
+    rare = (shared.withColumns({"turn": F.row_number().over(own.orderBy(F.desc("uses"), "sig")), "n": F.count("*").over(own)})
+            .where("n >= abs(need) and turn > abs(need) div 2")
+            .select("sig", "key", F.expr("abs(need) - abs(need) div 2").alias("rest")))
+    later = F.collect_list(F.struct("key", "rest")).over(bucket.orderBy("key").rowsBetween(1, FEW_SETS - 1))
+    first = F.array(F.struct(F.min("key").over(bucket).alias("key"), F.lit(0).cast("long").alias("rest")))
+    pairs = (rare.withColumn("other", F.when(F.count("*").over(bucket) <= FEW_SETS, later).otherwise(first))
+             .select("key", "rest", F.explode("other").alias("other"))
+             .groupBy(F.least("key", "other.key").alias("a"), F.greatest("key", "other.key").alias("b"))
+             .agg(F.count("*").alias("common"), F.min(F.when(F.col("other.rest") > 0, F.greatest("rest", "other.rest")).otherwise(0)).alias("rest")))
+    # A set that is linked with none has no partner.
+    return connected(pairs.where("common >= rest").select("a", "b"))
+
+
 def _bitmap(values: DataFrame) -> np.ndarray:
     """A bit for each of 2**``FILTER_BITS`` remainders, set if one of the 64-bit ``value`` has it.
 
