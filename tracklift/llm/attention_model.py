@@ -13,13 +13,12 @@ averaging each row over those that learned it.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:s|t|re|ve|m|ll|d)|\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+|\n|[^\S\n]+"""      # a line break ends each word
 WINDOW = 32         # subwords that a prediction can look back on, itself included
 STRIDE = 16         # subwords that each window scores
 WIDTH = 32          # the last place of a hidden vector is always 1, so weights there are biases
@@ -37,6 +36,7 @@ _SIZES = {"own": START + 1, "query": WIDTH, "key": WIDTH, "value": WIDTH, "class
           "members": GROUPS * MEMBERS, "distance": 1}
 _ENDS = dict(zip(_SIZES, np.cumsum(list(_SIZES.values())).tolist()))
 ROWS = sum(_SIZES.values())
+_SIZES["projections"], _ENDS["projections"] = 3 * WIDTH, _ENDS["value"]     # query, key and value
 
 _CLASS_OF = np.concatenate([[_CLASSES - 2], np.arange(SINGLE), SINGLE + np.arange(GROUPS * MEMBERS) // MEMBERS, [_CLASSES - 1, 0]])
 _ONES = np.ones(_CLASSES, np.float32)
@@ -57,13 +57,8 @@ def subwords(ranks: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     encoding, newline = _encoding(ranks)
     ids = encoding.encode_to_numpy(b"\n".join([*words, b""]).decode("utf-8", "replace")).astype(np.int64)
     ends = np.flatnonzero(ids == newline)
-    if len(ends) == len(words) and len(ids) == (ends[-1] + 1 if len(ends) else 0):
-        sizes = np.diff(ends, prepend=-1) - 1
-        ids = np.delete(ids, ends)
-    else:       # an unusual blank inside a word swallowed a line break
-        parts = [encoding.encode_ordinary(w.decode("utf-8", "replace")) for w in words]
-        sizes = np.array([len(p) for p in parts], np.int64)
-        ids = np.array([i for p in parts for i in p], np.int64)
+    sizes = np.diff(ends, prepend=-1) - 1
+    ids = np.delete(ids, ends)
     start = np.concatenate([[0], np.cumsum(sizes)])
     ids *= 2
     ids[start[1:] - 1] += 1
@@ -72,9 +67,15 @@ def subwords(ranks: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _sums(values: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct indices and the sum of the rows of each."""
-    order = np.argsort(index, kind="stable")
-    some, first = np.unique(index[order], return_index=True)
-    return some, np.add.reduceat(values[order], first, axis=0)
+    order = np.argsort(index.astype(np.uint16), kind="stable")      # symbols are small, which sorts faster
+    index = index[order]
+    new = np.append(True, index[1:] != index[:-1])
+    sums = values[order[new]]
+    # What occurs once needs no sum.
+    often = ~(new & np.append(new[1:], True))
+    if often.any():
+        sums[often[new]] = np.add.reduceat(values[order[often]], np.flatnonzero(new[often]), axis=0)
+    return index[new], sums
 
 
 @dataclass
@@ -128,8 +129,13 @@ class AttentionModel:
 
     def _step(self, name: str, rows, gradient: np.ndarray, rate: float, uses) -> None:
         squares = self.part(name, self.squares)
-        squares[rows] += gradient * gradient
-        self.part(name)[rows] -= rate * gradient / np.sqrt(squares[rows])
+        slower = gradient * gradient
+        slower += squares[rows]
+        squares[rows] = slower
+        np.sqrt(slower, out=slower)
+        np.divide(gradient, slower, out=slower)
+        slower *= np.float32(rate)
+        self.part(name)[rows] -= slower
         self.part(name, self.uses)[rows] += uses
 
     def train(self, symbols: np.ndarray, rate: float = 0.2, seed: int = 7) -> None:
@@ -141,122 +147,160 @@ class AttentionModel:
             self._learn(symbols[at[:, :-1]], symbols[at[:, 1:]].ravel(), rate)
 
     def _learn(self, seen: np.ndarray, wanted: np.ndarray, rate: float) -> None:
-        query, key, value = self.part("query"), self.part("key"), self.part("value")
+        # Products are taken window by window: small matrices stay in the cache.
+        side = self._side_by_side()
         own = self.part("own")[seen]
-        flat = own.reshape(-1, WIDTH)
-        q, k, v = ((flat @ w).reshape(own.shape) for w in (query, key, value))
+        qkv = own @ side
+        q, k, v = (qkv[:, :, i:i + WIDTH] for i in range(0, 3 * WIDTH, WIDTH))
         scale = np.float32(1 / np.sqrt(WIDTH))
-        a = q @ k.transpose(0, 2, 1)
-        a *= scale
+        q *= scale
+        a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         a += self.part("distance")[0][_GAP]
         np.exp(a, out=a)
         a *= _PAST
         a /= (a @ _ONES[:WINDOW])[:, :, None]
-        h = np.tanh(own + a @ v).reshape(-1, WIDTH)
-        h[:, -1] = 1
+        h = a @ v
+        h += own
+        np.tanh(h, out=h)
+        h[:, :, -1] = 1
         real = wanted != START              # where the next text starts is not predicted
         share = np.float32(1 / max(1, real.sum()))
         classes, target = self.part("classes"), _CLASS_OF[wanted]
-        p = h @ classes.T
+        # Shares are left unscaled; the narrow vectors beside them are scaled instead.
+        p = h @ np.ascontiguousarray(classes.T)
         np.exp(p, out=p)
-        p *= (real * share / (p @ _ONES))[:, None]
-        p[np.arange(len(p)), target] -= real * share
+        total = p @ _ONES
+        p.reshape(-1, _CLASSES)[np.arange(len(wanted)), target] -= total.ravel()
+        weight = (real.reshape(total.shape) * share / total)[:, :, None]
         dh = p @ classes
-        self._step("classes", slice(None), p.T @ h, rate, len(seen))
-        for group, rows in _by_group(wanted):
-            inside = slice(group * MEMBERS, (group + 1) * MEMBERS)
-            members, mine = self.part("members")[inside], h[rows]
-            p = np.exp(mine @ members.T)
-            p /= p.sum(-1, keepdims=True)
-            p[np.arange(len(rows)), wanted[rows] - SINGLE - 1 - group * MEMBERS] -= 1
-            p *= share
-            dh[rows] += p @ members
-            self._step("members", inside, p.T @ mine, rate, len(rows))
+        dh *= weight
+        by_class = (p.transpose(0, 2, 1) @ (h * weight)).sum(0)
+        self._learn_members(h.reshape(-1, WIDTH), dh.reshape(-1, WIDTH), wanted, share, rate)
+        self._step("classes", slice(None), by_class, rate, len(seen))
         dh *= 1 - h * h                     # nothing for the last place, which is always 1
-        dh = dh.reshape(own.shape)
-        da = dh @ v.transpose(0, 2, 1)
-        ds = a * (da - np.einsum("bij,bij->bi", da, a)[:, :, None])
-        dq, dk, dv = (ds @ k) * scale, (ds.transpose(0, 2, 1) @ q) * scale, a.transpose(0, 2, 1) @ dh
-        back = dh.reshape(-1, WIDTH).copy()
-        parts = [("query", dq), ("key", dk), ("value", dv)]
-        for name, d in parts:
-            back += d.reshape(-1, WIDTH) @ self.part(name).T
-        for name, d in parts:
-            self._step(name, slice(None), flat.T @ d.reshape(-1, WIDTH), rate, len(seen))
+        da = dh @ np.ascontiguousarray(v.transpose(0, 2, 1))
+        da -= np.einsum("bij,bij->bi", da, a)[:, :, None]
+        ds = np.multiply(a, da, out=da)
+        back = np.empty_like(qkv)
+        np.matmul(ds, k, out=back[:, :, :WIDTH])
+        np.matmul(ds.transpose(0, 2, 1), q, out=back[:, :, WIDTH:2 * WIDTH])
+        back[:, :, :WIDTH] *= scale
+        np.matmul(a.transpose(0, 2, 1), dh, out=back[:, :, 2 * WIDTH:])
+        turned = (own.transpose(0, 2, 1) @ back).sum(0)
+        dh += back @ np.ascontiguousarray(side.T)
+        self._step("projections", slice(None), turned.reshape(WIDTH, 3, WIDTH).swapaxes(0, 1).reshape(-1, WIDTH), rate, len(seen))
         by_gap = np.bincount(_GAP.ravel(), ds.sum(0).ravel(), WINDOW).astype(np.float32)
         self._step("distance", slice(None), by_gap[None], rate, len(seen))
-        some, sums = _sums(back, seen.ravel())
+        some, sums = _sums(dh.reshape(-1, WIDTH), seen.ravel())
         self._step("own", some, sums, rate, 1)
 
+    def _side_by_side(self) -> np.ndarray:
+        """The query, key and value weights as one matrix."""
+        return self.part("projections").reshape(3, WIDTH, WIDTH).swapaxes(0, 1).reshape(WIDTH, -1)
+
+    def _learn_members(self, h: np.ndarray, dh: np.ndarray, wanted: np.ndarray, share: np.float32, rate: float) -> None:
+        """Learn which member of its group each wanted subword is, and add to the gradient ``dh`` of ``h``."""
+        places, groups = _by_group(wanted)
+        if not len(places):
+            return
+        members, mine = self.part("members"), h[places]
+        p = np.empty((len(places), MEMBERS), np.float32)
+        for inside, rows in groups:
+            np.matmul(mine[rows], members[inside].T, out=p[rows])
+        np.exp(p, out=p)
+        total = p @ _ONES[:MEMBERS]
+        p[np.arange(len(p)), (wanted[places] - SINGLE - 1) % MEMBERS] -= total
+        weight = (share / total)[:, None]
+        back, gradient, uses = np.empty_like(mine), np.zeros_like(members), np.zeros(len(members))
+        mine *= weight
+        for inside, rows in groups:
+            np.matmul(p[rows], members[inside], out=back[rows])
+            np.matmul(p[rows].T, mine[rows], out=gradient[inside])
+            uses[inside] = rows.stop - rows.start
+        back *= weight
+        dh[places] += back
+        for i in range(0, len(members), 4 * MEMBERS):       # pieces that stay in the cache
+            some = slice(i, i + 4 * MEMBERS)
+            self._step("members", some, gradient[some], rate, uses[some])
+
     def log_probabilities(self, symbols: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each symbol given those before it in its text.
 
         ``start`` holds where each text starts in ``symbols``, and the end. Windows overlap,
         so each symbol is scored once and still sees at least ``WINDOW - STRIDE`` before it.
         """
-        out = np.zeros(len(symbols), np.float32)
+        # Texts are laid out in blocks of STRIDE, each from a new block on. A window is a block
+        # and the one before it, so that neighbours share their rows.
         sizes = np.diff(start)
-        n = -(-sizes // STRIDE)
-        of = np.repeat(np.arange(len(n)), n)
-        begin = start[of] + STRIDE * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
-        lanes, past = np.arange(WINDOW), WINDOW - STRIDE
-        gap = np.arange(past, WINDOW)[:, None] - lanes
+        blocks = -(-sizes // STRIDE)
+        first = STRIDE * (1 + np.cumsum(blocks) - blocks)
+        place = np.repeat(first - start[:-1], sizes) + np.arange(len(symbols))
+        seen = np.full(STRIDE * (1 + blocks.sum()), START)
+        wanted = seen.copy()
+        wanted[place] = symbols
+        seen[1:] = wanted[:-1]
+        seen[first[sizes > 0]] = START
+        opens = np.zeros(blocks.sum() + 1, bool)
+        opens[first[sizes > 0] // STRIDE] = True
+        out = np.zeros(len(seen), np.float32)
+
+        gap = np.arange(STRIDE, WINDOW)[:, None] - np.arange(WINDOW)
         distance = np.where(gap < 0, -np.inf, self.part("distance")[0][np.maximum(gap, 0)]).astype(np.float32)
-        table = self.part("own")
-        query, key, value = (table @ self.part(w) for w in ("query", "key", "value"))
-        query /= np.float32(np.sqrt(WIDTH))
+        own = self.part("own")
+        table = np.concatenate([own @ self._side_by_side(), own], axis=1)
+        table[:, :WIDTH] /= np.float32(np.sqrt(WIDTH))
         classes = np.ascontiguousarray(self.part("classes").T)
         # Buffers are kept between batches: fresh memory costs more than the arithmetic.
-        hidden = np.empty((_BATCH * STRIDE, WIDTH), np.float32)
-        scores = np.empty((_BATCH * STRIDE, _CLASSES), np.float32)
-        mixed = np.empty((_BATCH, STRIDE, WIDTH), np.float32)
-        ones, row = _ONES, np.arange(len(scores))
+        rows = np.empty(((_BATCH + 1) * STRIDE, 4 * WIDTH), np.float32)
+        hidden = np.empty((_BATCH, STRIDE, WIDTH), np.float32)
+        scores = np.empty((_BATCH, STRIDE, _CLASSES), np.float32)
+        of_class, row = _CLASS_OF[wanted], np.arange(_BATCH * STRIDE)
+        grouped = (wanted > SINGLE) & (wanted <= KNOWN)
         waiting, kept = [], 0               # predictions whose member is still to be scored
-        for i in range(0, len(begin), _BATCH):
-            b, text = begin[i:i + _BATCH], of[i:i + _BATCH]
-            n = len(b)
-            at = b[:, None] - 1 - past + lanes
-            before = at - start[text][:, None]          # -1 stands for the start of the text
-            seen = np.where(before >= 0, symbols.take(at, mode="clip"), START)
-            own = seen[:, past:]
-            a = np.matmul(query.take(own, 0), key.take(seen, 0).transpose(0, 2, 1))
+        for i in range(1, len(opens), _BATCH):
+            n = min(_BATCH, len(opens) - i)
+            here = slice(i * STRIDE, (i + n) * STRIDE)
+            x = table.take(seen[here.start - STRIDE:here.stop], 0, out=rows[:(n + 1) * STRIDE], mode="clip")
+            windows = np.lib.stride_tricks.as_strided(x, (n, WINDOW, 4 * WIDTH), (STRIDE * x.strides[0], *x.strides), writeable=False)
+            q, k, v, mine = (windows[:, :, j:j + WIDTH] for j in range(0, 4 * WIDTH, WIDTH))
+            a = q[:, STRIDE:] @ k.transpose(0, 2, 1)
             a += distance
             np.exp(a, out=a)
-            a *= (before >= -1)[:, None, :]
-            h = np.matmul(a, value.take(seen, 0), out=mixed[:n])
-            h /= (a @ ones[:WINDOW])[:, :, None]
-            h += table.take(own, 0)
-            h = np.tanh(h.reshape(-1, WIDTH), out=hidden[:n * STRIDE])
-            h[:, -1] = 1
-            s = np.matmul(h, classes, out=scores[:n * STRIDE])
-            target = (b[:, None] + np.arange(STRIDE)).ravel()
-            real = target < np.repeat(start[text + 1], STRIDE)
-            wanted = symbols.take(target, mode="clip")
-            chosen = s[row[:len(s)], _CLASS_OF[wanted]]
+            a[opens[i:i + n], :, :STRIDE] = 0       # the block before belongs to another text
+            h = np.matmul(a, v, out=hidden[:n])
+            h /= (a @ _ONES[:WINDOW])[:, :, None]
+            h += mine[:, STRIDE:]
+            np.tanh(h, out=h)
+            h[:, :, -1] = 1
+            s = np.matmul(h, classes, out=scores[:n]).reshape(-1, _CLASSES)
+            chosen = s[row[:len(s)], of_class[here]]
             np.exp(s, out=s)
-            out[target[real]] = (chosen - np.log(s @ ones))[real]
-            grouped = np.flatnonzero(real & (wanted > SINGLE) & (wanted <= KNOWN))
-            waiting.append((h[grouped], target[grouped]))
-            kept += len(grouped)
-            if kept > 1 << 15 or i + _BATCH >= len(begin):
+            out[here] = chosen - np.log(s @ _ONES)
+            some = np.flatnonzero(grouped[here])
+            waiting.append((h.reshape(-1, WIDTH)[some], some + here.start))
+            kept += len(some)
+            if kept > 1 << 15 or i + n == len(opens):
                 h, target = map(np.concatenate, zip(*waiting))
-                out[target] += self._member_logs(h, symbols[target])
+                out[target] += self._member_logs(h, wanted[target])
                 waiting, kept = [], 0
-        return out
+        return out[place]
 
     def _member_logs(self, hidden: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         out = np.zeros(len(wanted), np.float32)
-        for group, rows in _by_group(wanted):
-            s = hidden[rows] @ self.part("members")[group * MEMBERS:(group + 1) * MEMBERS].T
-            chosen = s[np.arange(len(rows)), wanted[rows] - SINGLE - 1 - group * MEMBERS]
-            out[rows] = chosen - np.log(np.exp(s).sum(-1))
+        places, groups = _by_group(wanted)
+        member = (wanted[places] - SINGLE - 1) % MEMBERS
+        for inside, rows in groups:
+            s = hidden[places[rows]] @ self.part("members")[inside].T
+            chosen = s[np.arange(len(s)), member[rows]]
+            np.exp(s, out=s)
+            out[places[rows]] = chosen - np.log(s @ _ONES[:MEMBERS])
         return out
 
 
-def _by_group(wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group of subwords with the places where one of its members is wanted."""
+def _by_group(wanted: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+    """Places where a member of a group is wanted, group by group; and each group's members and places."""
     places = np.flatnonzero((wanted > SINGLE) & (wanted <= KNOWN))
-    group = (wanted[places] - SINGLE - 1) // MEMBERS
-    order = np.argsort(group, kind="stable")
-    some, first = np.unique(group[order], return_index=True)
-    return zip(some.tolist(), np.split(places[order], first[1:]))
+    group = ((wanted[places] - SINGLE - 1) // MEMBERS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS)).tolist()
+    return places[np.argsort(group, kind="stable")], [
+        (slice(g * MEMBERS, (g + 1) * MEMBERS), slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
